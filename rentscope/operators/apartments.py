@@ -184,7 +184,8 @@ def screen_new_apartments(df: DataFrame, apt_history: DataFrame, unit_cols: Sequ
 def unify_multi_links(df: DataFrame, drop_sources: Sequence[str] = (SOURCE_LIVE,)) -> DataFrame:
     """Direct ids shared by several properties: their rows from the given
     sources are dropped, and the rest are re-keyed to the property with most
-    remaining rows (ties: smallest property id)."""
+    remaining rows (ties: smallest property id). Rows without a property id
+    are never the winner, but are re-keyed to it."""
     did = F.col("direct_id")
     shared = (
         df.filter(did.isNotNull() & F.col("property_id").isNotNull())
@@ -196,7 +197,7 @@ def unify_multi_links(df: DataFrame, drop_sources: Sequence[str] = (SOURCE_LIVE,
     j = df.join(shared, "direct_id", "left")
     is_shared = F.coalesce(F.col("_shared"), F.lit(False))
     kept = j.filter(~(is_shared & source_kind().isin(*drop_sources)))
-    counts = kept.filter(is_shared).groupBy("direct_id", "property_id").agg(F.count(F.lit(1)).alias("_rows"))
+    counts = kept.filter(is_shared & F.col("property_id").isNotNull()).groupBy("direct_id", "property_id").agg(F.count(F.lit(1)).alias("_rows"))
     winner = first_per_key(counts, ["direct_id"], [("_rows", "desc"), "property_id"]).select(
         "direct_id", F.col("property_id").alias("_winner")
     )

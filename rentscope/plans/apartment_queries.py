@@ -160,7 +160,7 @@ with sh as (select direct_id from apt_surveys where direct_id is not null and pr
             group by direct_id having count(distinct property_id) > 1),
 k as (select a.*, sh.direct_id is not null shared from apt_surveys a left join sh using (direct_id)
       where not (sh.direct_id is not null and (source is null or trim(source) = ''))),
-c as (select direct_id, property_id, count(*) n from k where shared group by direct_id, property_id),
+c as (select direct_id, property_id, count(*) n from k where shared and property_id is not null group by direct_id, property_id),
 w as (select direct_id, arg_min(property_id, (-n, property_id)) winner from c group by direct_id)
 select case when shared and winner is not null then winner else property_id end property_id, k.direct_id, survey_date, source
 from k left join w using (direct_id)

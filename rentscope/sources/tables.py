@@ -25,8 +25,8 @@ def month_feed(listings: DataFrame, period: Period) -> DataFrame:
     start = period.first_day
     end = period.shift(1).first_day
     return listings.filter(
-        (F.col("loaded_at") >= F.lit(start).cast("timestamp"))
-        & (F.col("loaded_at") < F.lit(end).cast("timestamp"))
+        (F.col("loaded_at") >= F.lit(start).cast("timestamp_ntz"))
+        & (F.col("loaded_at") < F.lit(end).cast("timestamp_ntz"))
     )
 
 
