@@ -46,8 +46,18 @@ def _sort_key(df: DataFrame, terms: Sequence[OrderTerm]) -> Column:
 
 
 def _negate(col: Column, dtype: str) -> Column:
+    if dtype == "timestamp_ntz":
+        # Microseconds since the epoch from the wall-clock fields, so no
+        # session time zone (and no daylight-saving gap) is involved.
+        micros = (
+            F.unix_date(F.to_date(col)).cast("long") * 86_400_000_000
+            + F.hour(col).cast("long") * 3_600_000_000
+            + F.minute(col).cast("long") * 60_000_000
+            + (F.date_part(F.lit("SECOND"), col) * 1_000_000).cast("long")
+        )
+        return -micros
     if dtype.startswith("timestamp"):
-        return -F.unix_micros(col.cast("timestamp"))
+        return -F.unix_micros(col)
     if dtype == "date":
         return -F.unix_date(col)
     if dtype == "boolean":

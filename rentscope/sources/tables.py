@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark import StorageLevel
 
 from rentscope.settings import Period
 
@@ -38,6 +39,21 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and return a frame whose plan starts from the result.
+
+    With a checkpoint folder configured this is a reliable checkpoint (the
+    result survives executor loss and the plan is cut). Otherwise the frame is
+    persisted to memory and disk, which keeps iterative plans from growing
+    but recomputes from lineage after a loss.
+    """
+    if checkpoint_dir(df.sparkSession):
+        return cut_lineage(df)
+    out = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out.count()
+    return out
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a fan-out point into the cluster's checkpoint folder.
 
