@@ -152,7 +152,8 @@ def harmonize_snapshots(snapshots: DataFrame, columns: Sequence[str] = SNAPSHOT_
     """Make structural columns constant per (sector, entity_id).
 
     With more than one distinct non-null value the newest row's value wins
-    (greatest period, then survdate), even when it is null; otherwise the
+    (greatest period, then survdate; a remaining tie prefers a non-null, then
+    the greatest value), even when it is null; otherwise the
     single non-null value fills every row.
     """
     keys = ["sector", "entity_id"]
@@ -160,7 +161,9 @@ def harmonize_snapshots(snapshots: DataFrame, columns: Sequence[str] = SNAPSHOT_
     for c in columns:
         aggs.append(F.count_distinct(c).alias(f"_n_{c}"))
         aggs.append(F.max(c).alias(f"_one_{c}"))
-        aggs.append(F.max_by(F.struct(F.col(c).alias("v")), F.struct("period", "survdate")).alias(f"_new_{c}"))
+        # Ties on (period, survdate) go to a non-null value, then the greatest one.
+        order = F.struct("period", "survdate", F.col(c).isNotNull(), F.col(c))
+        aggs.append(F.max_by(F.struct(F.col(c).alias("v")), order).alias(f"_new_{c}"))
     summary = snapshots.groupBy(*keys).agg(*aggs)
     j = snapshots.join(summary, keys, "left")
     return j.withColumns(

@@ -70,9 +70,9 @@ def harmonize_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 HARMONIZE_SNAPSHOTS_SQL = """
 with g as (select sector, entity_id,
-    count(distinct propname) np, max(propname) op, arg_max(propname, (period, survdate)) wp,
-    count(distinct year) ny, max(year) oy, arg_max(year, (period, survdate)) wy,
-    count(distinct size) ns, max(size) os, arg_max(size, (period, survdate)) ws
+    count(distinct propname) np, max(propname) op, arg_max_null(propname, (period, survdate, propname is not null, coalesce(propname, ''))) wp,
+    count(distinct year) ny, max(year) oy, arg_max_null(year, (period, survdate, year is not null, coalesce(year, 0))) wy,
+    count(distinct size) ns, max(size) os, arg_max_null(size, (period, survdate, size is not null, coalesce(size, 0))) ws
   from snapshots group by sector, entity_id)
 select s.sector, s.entity_id, s.period,
   case when np > 1 then wp else op end propname,
