@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark import StorageLevel
 
 from rentscope.settings import Period
 
@@ -39,31 +38,30 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
+def _ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Use the cluster's checkpoint folder; when none is named, a folder under
+    the warehouse directory (the cluster's shared default file system)."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir():
+        return
+    d = checkpoint_dir(spark)
+    if not d:
+        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    sc.setCheckpointDir(d)
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and return a frame whose plan starts from the result.
+    """Compute ``df`` once into the shared checkpoint folder and return a frame
+    that reads it back.
 
-    With a checkpoint folder configured this is a reliable checkpoint (the
-    result survives executor loss and the plan is cut). Otherwise the frame is
-    persisted to memory and disk, which keeps iterative plans from growing
-    but recomputes from lineage after a loss.
+    A reliable checkpoint survives executor loss and cuts the logical plan, so
+    stages that reuse a result many times (the claim rounds of linking, the
+    roll-ups of one feed) analyse and optimise small plans.
     """
-    if checkpoint_dir(df.sparkSession):
-        return cut_lineage(df)
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
+    _ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a fan-out point into the cluster's checkpoint folder.
-
-    Reliable checkpoints survive executor loss. Without a configured folder the
-    plan is returned unchanged (the lineage is then recomputed on failure).
-    """
-    spark = df.sparkSession
-    d = checkpoint_dir(spark)
-    if not d:
-        return df
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(d)
-    return df.checkpoint(eager=True)
+    """Alias of :func:`materialize` for fan-out points of a job."""
+    return materialize(df)
