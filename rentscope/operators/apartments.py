@@ -380,3 +380,61 @@ def feed_health(df: DataFrame, as_of: dt.date) -> DataFrame:
         part = frame.select(F.lit(name).alias("check"), "n")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# Apartment attributes that history or a vendor delivery can supply.
+OVERLAY_COLUMNS = ("name", "year_built", "month_built", "year_renovated", "metro", "submarket")
+
+
+def apartment_history_attributes(apt_history: DataFrame) -> DataFrame:
+    """Newest history attributes per apartment id (-1 as null), under survey names."""
+    h = apt_history.select(
+        F.trim("id").alias("_hid"),
+        "survdate",
+        F.trim("propname").alias("name"),
+        *[F.when(F.col(c) != -1, F.col(c)).cast("int").alias(n) for c, n in (("year", "year_built"), ("month", "month_built"), ("renov", "year_renovated"))],
+        F.trim("metcode").alias("metro"),
+        F.when(F.col("subid") != -1, F.col("subid")).cast("bigint").alias("submarket"),
+    )
+    return first_per_key(h, ["_hid"], [("survdate", "desc")], list(OVERLAY_COLUMNS))
+
+
+def overlay_structurals(df: DataFrame, apt_history: DataFrame, vendor_ids: DataFrame) -> DataFrame:
+    """Replace attributes of invalid-vendor and multi-linked properties.
+
+    A property listed in ``vendor_ids`` as not valid takes history's
+    attributes (by its direct id). A property whose direct id is shared with
+    other properties takes the newest vendor delivery's attributes for that
+    direct id when one exists, else history's. ``overlay`` records the source
+    used ('history', 'vendor') or null when nothing changed.
+    """
+    hist = apartment_history_attributes(apt_history)
+    invalid = vendor_ids.filter(~F.col("valid")).select(F.col("id").alias("property_id"), F.lit(True).alias("_invalid")).distinct()
+    shared = (
+        df.filter(F.col("direct_id").isNotNull() & F.col("property_id").isNotNull())
+        .groupBy("direct_id")
+        .agg(F.count_distinct("property_id").alias("_n"))
+        .filter(F.col("_n") > 1)
+        .select("direct_id", F.lit(True).alias("_multi"))
+    )
+    vendor = first_per_key(
+        df.filter((source_kind() == "vendor") & F.col("direct_id").isNotNull()),
+        ["direct_id"],
+        [("survey_date", "desc"), ("completed_at", "desc")],
+        list(OVERLAY_COLUMNS),
+    ).select("direct_id", *[F.col(c).alias(f"_v_{c}") for c in OVERLAY_COLUMNS], F.lit(True).alias("_has_vendor"))
+    j = (
+        df.join(invalid, "property_id", "left")
+        .join(shared, "direct_id", "left")
+        .join(vendor, "direct_id", "left")
+        .join(hist.select(F.col("_hid").alias("direct_id"), *[F.col(c).alias(f"_h_{c}") for c in OVERLAY_COLUMNS], F.lit(True).alias("_has_hist")), "direct_id", "left")
+    )
+    use_hist = (F.coalesce(F.col("_invalid"), F.lit(False)) | (F.coalesce(F.col("_multi"), F.lit(False)) & F.col("_has_vendor").isNull())) & F.col("_has_hist").isNotNull()
+    use_vendor = ~use_hist & F.coalesce(F.col("_multi"), F.lit(False)) & F.col("_has_vendor").isNotNull()
+    out = j.withColumns(
+        {
+            **{c: F.when(use_hist, F.col(f"_h_{c}")).when(use_vendor, F.col(f"_v_{c}")).otherwise(F.col(c)) for c in OVERLAY_COLUMNS},
+            "overlay": F.when(use_hist, F.lit("history")).when(use_vendor, F.lit("vendor")),
+        }
+    )
+    return out.select(*df.columns, "overlay")
