@@ -25,8 +25,9 @@ from rentscope.sources.tables import materialize, read_table
 
 def listing_feed_ingest(spark: SparkSession, root: str, period: "Period | str" = DEFAULT_PERIOD) -> DataFrame:
     """The month's feed: one row per space from its latest delivery."""
-    feed, _ = ingest_feed(read_table(spark, root, "listings"), Period.parse(period))
-    return feed.select("space_id", "property_id", "survey_date", "loaded_at", "category", "status", "available_size")
+    columns = ["space_id", "property_id", "survey_date", "loaded_at", "category", "status", "available_size"]
+    feed, _ = ingest_feed(read_table(spark, root, "listings"), Period.parse(period), columns)
+    return feed.select(*columns)
 
 
 def listing_feed_quarantine(spark: SparkSession, root: str, period: "Period | str" = DEFAULT_PERIOD) -> DataFrame:
@@ -82,16 +83,27 @@ class LinkedProperties:
     history: DataFrame
 
 
+# Listing columns that describe the space, not the building; left out of property rows.
+SPACE_COLUMNS = frozenset(
+    "match_id survey_date is_anchor space_owner_occupied is_sublease is_vacant title floor suite available_size "
+    "space_industrial_size space_office_size available_date vacate_date ask_min ask_max contract_min contract_max "
+    "ask_period ask_unit contract_period contract_unit expense_period expense_unit cam_period cam_unit rent_basis "
+    "occupancy_expense lease_expense cam tax_amount tax_year free_months allowance term_months commission_pct "
+    "commission_text term_text".split()
+)
+
+
 def property_frame(rows: DataFrame, letter: str | None = None) -> DataFrame:
-    """Latest row per property with the columns linkage needs.
+    """Latest row per property with the building columns linkage needs.
 
     ``letter`` fixes the sector; otherwise each property's sector comes from
-    its ``feed_sector``. Shared direct ids are cleared first.
+    its ``feed_sector``. Shared direct ids are cleared first. Space-level
+    columns (rents, free text) are not carried into property rows.
     """
     shared = L.screen_shared_direct_ids(rows)
     raw = rows.withColumns({"direct_id_raw": F.col("direct_id"), "link_ids_raw": blank_to_null("link_ids")})
     cleared = L.clear_direct_ids(raw, shared)
-    props = L.latest_per_property(cleared)
+    props = L.latest_per_property(cleared, [c for c in cleared.columns if c not in SPACE_COLUMNS])
     sector_col = F.lit(letter) if letter else L.sector_letter("feed_sector")
     return props.withColumn("letter", sector_col)
 

@@ -23,8 +23,8 @@ def diff_periods(spark: SparkSession, root: str, period: "Period | str" = DEFAUL
     """Changes between the feed of month M and the feed of month M-1."""
     p = Period.parse(period)
     listings = read_table(spark, root, "listings")
-    current, _ = ingest_feed(listings, p)
-    previous, _ = ingest_feed(listings, p.shift(-1))
+    current, _ = ingest_feed(listings, p, list(M.DIFF_FIELDS))
+    previous, _ = ingest_feed(listings, p.shift(-1), list(M.DIFF_FIELDS))
     return M.diff_periods(current, previous, p)
 
 

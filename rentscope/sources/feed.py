@@ -53,15 +53,19 @@ def latest_delivery(df: DataFrame) -> DataFrame:
     return first_per_key(df, ["space_id"], [("loaded_at", "desc"), ("status", "asc", "nulls_last")])
 
 
-def ingest_feed(listings: DataFrame, period: Period) -> tuple[DataFrame, DataFrame]:
+def ingest_feed(listings: DataFrame, period: Period, columns: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """The month's feed, one row per space, and its quarantine.
 
     Property ids are trimmed and unwrapped from ``{"$oid": ...}``; rows whose
     id is then null go to the quarantine with reason ``missing_property_id``.
     Category and status are trimmed and lower-cased. All other columns are
-    kept as delivered.
+    kept as delivered; ``columns`` limits them, so the scan reads only those.
     """
-    rows = month_feed(listings, period).withColumns(
+    month = month_feed(listings, period)
+    if columns is not None:
+        keep = ["space_id", "property_id", "loaded_at", "status", "category"]
+        month = month.select(*keep, *[c for c in columns if c not in keep])
+    rows = month.withColumns(
         {
             "property_id": unwrap_oid("property_id"),
             "category": lower_trim("category"),
