@@ -51,7 +51,9 @@ def write_snapshot(rows: DataFrame, store: str) -> None:
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        staged.repartition(*SNAPSHOT_PARTITIONS).write.mode("overwrite").partitionBy(*SNAPSHOT_PARTITIONS).parquet(store)
+        # No repartition by (sector, period): a month is written by all tasks in
+        # parallel instead of by one task per partition value.
+        staged.write.mode("overwrite").partitionBy(*SNAPSHOT_PARTITIONS).parquet(store)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
         _delete(spark, staging)
@@ -70,15 +72,16 @@ def export_layout(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """History rows in export layout, and the count of rows left out.
 
     Rows with a blank metro are omitted. Survey dates are written as
-    MM/DD/YYYY. Rows are clustered by metro and sorted by id and date inside
-    each partition, which is the order of the files written per metro.
+    MM/DD/YYYY. Rows are range-partitioned on (metro, id, date) and sorted
+    inside each partition, so the files of a metro are in id order and a
+    large metro is split over several tasks instead of one.
     """
     metro = F.trim(F.col("metcode"))
     has_metro = metro.isNotNull() & (metro != "")
     kept = (
         rows.filter(has_metro)
         .select(metro.alias("metcode"), "realid", F.col("survdate").alias("_date"), "avail", "avrent")
-        .repartition("metcode")
+        .repartitionByRange("metcode", "realid", "_date")
         .sortWithinPartitions("metcode", "realid", "_date")
         .select("metcode", "realid", F.date_format("_date", "MM/dd/yyyy").alias("survdate"), "avail", "avrent")
     )
