@@ -206,9 +206,17 @@ def write_commercial(run: CommercialRun, out_root: str) -> None:
     )
     store.write_snapshot(snap, f"{out_root}/snapshots")
     for letter in SECTORS:
-        layout = Q.to_history_layout(run.entities, letter, run.period)
-        rows, _ = store.export_layout(layout.withColumn("avrent", F.col("avrent") if "avrent" in layout.columns else F.col("n_avrent")))
-        store.write_by_metro(rows, f"{out_root}/history/{letter}/{run.period}")
+        rows = run.entities.filter(F.col("letter") == letter)
+        Q.to_history_layout(rows, letter, run.period).write.mode("overwrite").parquet(f"{out_root}/history_layout/{letter}/{run.period}")
+        export_src = rows.select(
+            F.coalesce("realid", "entity_id").alias("realid"),
+            F.coalesce("survdate", F.lit(run.period.fifteenth)).alias("survdate"),
+            "metcode",
+            "avail",
+            F.col("ask_rent").alias("avrent"),
+        )
+        export, _ = store.export_layout(export_src)
+        store.write_by_metro(export, f"{out_root}/history/{letter}/{run.period}")
     run.findings.write.mode("overwrite").parquet(f"{out_root}/findings/{run.period}")
     run.rejects.write.mode("overwrite").parquet(f"{out_root}/rejects/{run.period}")
     spark.catalog.clearCache()
