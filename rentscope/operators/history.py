@@ -317,9 +317,14 @@ def learn_ranges(
     anchor: Period = RANGE_ANCHOR,
     metrics: dict = RANGE_METRICS,
     approx: bool = False,
+    with_fallback: bool = False,
 ) -> DataFrame:
     """Per peer group and metric: low and high bounds with a coarser fallback.
 
+    With ``with_fallback`` the fallback groups' own bounds are added as rows
+    with a null metro (and, for office, a null subtype), for peer groups that
+    have no history values at all.
+
     Values are non-null history values dated at most W months before the
     anchor month (W = 120 for structural metrics, 24 otherwise). The peer group
     is the metro for office (fallback: the whole sector) and metro x subtype
@@ -364,9 +369,21 @@ def learn_ranges(
     joined = local.join(fallback, fb_keys, "left")
     if not by_type:
         joined = joined.withColumn("type2", F.lit(None).cast("string"))
+    if with_fallback:
+        fb_rows = fallback.select(
+            F.lit(None).cast("string").alias("metcode"),
+            *fb_keys,
+            F.lit(None).cast("bigint").alias("n"),
+            F.lit(None).cast("array<double>").alias("q"),
+            "fb_n",
+            "fb_q",
+        )
+        if not by_type:
+            fb_rows = fb_rows.withColumn("type2", F.lit(None).cast("string"))
+        joined = joined.unionByName(fb_rows)
 
     window = F.when(F.col("metric").isin(*[m for m, (_, s) in metrics.items() if s]), F.lit(120)).otherwise(F.lit(24))
-    use_local = F.col("n") >= window * LOCAL_MULTIPLIER
+    use_local = F.coalesce(F.col("n") >= window * LOCAL_MULTIPLIER, F.lit(False))
     thin_fb = F.coalesce(F.col("fb_n"), F.lit(0)) < window * FALLBACK_MULTIPLIER
     p01 = F.when(use_local, F.col("q")[0]).otherwise(F.col("fb_q")[0])
     p99 = F.when(use_local, F.col("q")[1]).otherwise(F.col("fb_q")[1])
@@ -381,7 +398,7 @@ def learn_ranges(
     hi = F.when(kind.isin("1p99p", "max"), p99).when(kind == "min", F.lit(float(anchor.year)))
     lo = F.when(thin_fb, F.when(F.col("metric") == "avrent", F.lit(RENT_DEFAULT_BOUNDS[0]))).otherwise(lo)
     hi = F.when(thin_fb, F.when(F.col("metric") == "avrent", F.lit(RENT_DEFAULT_BOUNDS[1]))).otherwise(hi)
-    return joined.select("metcode", "type2", "metric", lo.cast("double").alias("lo"), hi.cast("double").alias("hi"), "n")
+    return joined.select("metcode", "type2", "metric", lo.cast("double").alias("lo"), hi.cast("double").alias("hi"), F.coalesce("n", "fb_n").alias("n"))
 
 
 COVERAGE_YEARS = (2019, 2021)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rentscope.contracts import HISTORY_COLUMNS
 from rentscope.functions.dates import quarter_of
 from rentscope.operators.common import first_per_key
+from rentscope.operators.rollup import with_bounds
 from rentscope.settings import Period
 
 ENTITY = ["letter", "entity_id"]
@@ -87,9 +88,7 @@ def check_ranges(e: DataFrame, ranges: DataFrame) -> DataFrame:
         *ENTITY, "metcode", F.when(F.col("letter").isin("I", "R"), F.col("subtype")).alias("_peer"),
         F.explode(F.filter(F.array(*items), lambda x: x.isNotNull())).alias("v"),
     ).select(*ENTITY, "metcode", "_peer", "v.metric", "v.value")
-    r = ranges.select(F.col("letter").alias("_l"), F.col("metcode").alias("_m"), F.col("type2").alias("_t"), F.col("metric").alias("_k"), "lo", "hi")
-    on = (long["letter"] == r["_l"]) & (long["metcode"] == r["_m"]) & (long["metric"] == r["_k"]) & long["_peer"].eqNullSafe(r["_t"])
-    j = long.join(r, on)
+    j = with_bounds(long.withColumnRenamed("_peer", "_peer_type"), ranges).filter(F.col("lo").isNotNull() | F.col("hi").isNotNull())
     outside = (F.col("value") < F.col("lo")) | (F.col("value") > F.col("hi"))
     zero_ok = F.col("metric").isin("free_re", "comm1") & (F.col("value") <= 0)
     return j.filter(F.coalesce(outside & ~zero_ok, F.lit(False))).select(

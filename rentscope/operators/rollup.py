@@ -86,12 +86,44 @@ def rollup_availability(feed: DataFrame) -> DataFrame:
     )
 
 
+def with_bounds(values: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Attach ``lo`` and ``hi`` to (letter, metcode, _peer_type, metric) rows:
+    the peer group's own bounds, else its fallback group's (ranges rows with a
+    null metro)."""
+    def side(local: bool, tag: str) -> DataFrame:
+        r = ranges.filter(F.col("metcode").isNotNull() if local else F.col("metcode").isNull())
+        return r.select(
+            F.col("letter").alias(f"_{tag}_letter"),
+            F.col("metcode").alias(f"_{tag}_metcode"),
+            F.col("type2").alias(f"_{tag}_type"),
+            F.col("metric").alias(f"_{tag}_metric"),
+            F.col("lo").alias(f"_{tag}_lo"),
+            F.col("hi").alias(f"_{tag}_hi"),
+        )
+
+    loc, fb = side(True, "l"), side(False, "f")
+    on_local = (
+        (values["letter"] == loc["_l_letter"])
+        & (values["metcode"] == loc["_l_metcode"])
+        & (values["metric"] == loc["_l_metric"])
+        & values["_peer_type"].eqNullSafe(loc["_l_type"])
+    )
+    j = values.join(loc, on_local, "left")
+    on_fb = (j["letter"] == fb["_f_letter"]) & (j["metric"] == fb["_f_metric"]) & j["_peer_type"].eqNullSafe(fb["_f_type"])
+    j = j.join(fb, on_fb, "left")
+    has_local = F.col("_l_metric").isNotNull()
+    return j.withColumns(
+        {"lo": F.when(has_local, F.col("_l_lo")).otherwise(F.col("_f_lo")), "hi": F.when(has_local, F.col("_l_hi")).otherwise(F.col("_f_hi"))}
+    ).drop(*[f"_{t}_{c}" for t in ("l", "f") for c in ("letter", "metcode", "type", "metric", "lo", "hi")])
+
+
 def screen_outliers(feed: DataFrame, ranges: DataFrame, latest: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Null space values strictly outside their bounds, with one finding each.
 
     ``feed`` carries per space ``letter``, ``entity_id``, ``realid``,
     ``metcode`` and ``subtype`` (the peer group), ``space_anchor`` and the
-    screened values. ``ranges``: (letter, metcode, type2, metric, lo, hi);
+    screened values. ``ranges``: (letter, metcode, type2, metric, lo, hi),
+    rows with a null metro being the fallback bounds;
     ``latest``: (realid, metric, value_num). Asking rent (not for retail
     anchors), expense and tax within 2% of the entity's last observation are
     kept. Missing bounds keep the value.
@@ -112,21 +144,7 @@ def screen_outliers(feed: DataFrame, ranges: DataFrame, latest: DataFrame) -> tu
         F.explode(F.filter(F.array(*items), lambda x: x.isNotNull())).alias("v"),
     ).select("space_id", *ENTITY, "realid", "metcode", "subtype", "space_anchor", "v.value_col", "v.metric", "v.value")
     lv = long.withColumn("_peer_type", F.when(F.col("letter").isin("I", "R"), F.col("subtype")))
-    r = ranges.select(
-        F.col("letter").alias("_r_letter"),
-        F.col("metcode").alias("_r_metcode"),
-        F.col("type2").alias("_r_type"),
-        F.col("metric").alias("_r_metric"),
-        "lo",
-        "hi",
-    )
-    on = (
-        (lv["letter"] == r["_r_letter"])
-        & (lv["metcode"] == r["_r_metcode"])
-        & (lv["metric"] == r["_r_metric"])
-        & lv["_peer_type"].eqNullSafe(r["_r_type"])
-    )
-    j = lv.join(r, on, "left").drop("_r_letter", "_r_metcode", "_r_type", "_r_metric")
+    j = with_bounds(lv, ranges)
     last = latest.select("realid", "metric", F.col("value_num").alias("_last"))
     j = j.join(last, ["realid", "metric"], "left")
     outside = F.coalesce((F.col("value") < F.col("lo")) | (F.col("value") > F.col("hi")), F.lit(False))

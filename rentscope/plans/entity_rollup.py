@@ -45,13 +45,16 @@ class EntityFeed:
 
 
 def sector_ranges(history: DataFrame, approx: bool = False) -> DataFrame:
-    """Learned bounds of all three sectors: (letter, metcode, type2, metric, lo, hi, n)."""
+    """Learned bounds of all three sectors: (letter, metcode, type2, metric, lo, hi, n).
+
+    Rows with a null metro hold the fallback group's bounds, used for peer
+    groups without history values."""
     out = None
     for letter in ("O", "I", "R"):
         rows = H.sentinel_to_null(H.sector_rows(history, letter))
         rows = rows.withColumn("type2", blank_to_null("type2", ("", "--")))
         metrics = RETAIL_RANGE_METRICS if letter == "R" else H.RANGE_METRICS
-        r = H.learn_ranges(rows, letter, metrics=metrics, approx=approx).withColumn("letter", F.lit(letter))
+        r = H.learn_ranges(rows, letter, metrics=metrics, approx=approx, with_fallback=True).withColumn("letter", F.lit(letter))
         out = r if out is None else out.unionByName(r)
     return out
 
@@ -95,7 +98,7 @@ def entity_feed(spark: SparkSession, root: str, period: "Period | str" = DEFAULT
     ).drop("_split")
     spaces, placeholder = R.null_placeholder_sizes(spaces)
     spaces = materialize(spaces)
-    ranges = sector_ranges(history)
+    ranges = materialize(sector_ranges(history))
     if screen:
         latest = H.latest_observation(H.sentinel_to_null(history), OBSERVED).select("realid", "metric", "value_num")
         screened, outliers = R.screen_outliers(spaces, ranges, latest)
