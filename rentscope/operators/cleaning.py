@@ -109,7 +109,8 @@ def apply_survey_window(feed: DataFrame, period: Period) -> DataFrame:
     listing of the same property has an in-window date and an asking rent;
     their commission and term are always removed. Rows are never dropped: the
     original date is kept in ``original_date``. Rent basis is cleared where no
-    asking rent remains.
+    asking rent remains. The maximum asking rent and the contract rents are
+    kept or removed together with the asking rent.
     """
     fifteenth = F.lit(period.fifteenth)
     d = F.coalesce(F.col("survey_date"), fifteenth)
@@ -124,8 +125,12 @@ def apply_survey_window(feed: DataFrame, period: Period) -> DataFrame:
     out = staged.join(priced, "property_id", "left")
     keep_rent = F.col("_in_window") | F.coalesce(F.col("_priced"), F.lit(False))
     ask = F.when(keep_rent, F.col("ask_min"))
+    # The other rent texts follow ask_min, so a stale rent cannot come back
+    # through the midpoint of a range.
+    other_rents = {c: F.when(keep_rent, F.col(c)) for c in ("ask_max", "contract_min", "contract_max") if c in feed.columns}
     return out.withColumns(
         {
+            **other_rents,
             "survey_date": F.when(F.col("_in_window"), d).otherwise(fifteenth),
             "ask_min": ask,
             "commission_pct": F.when(F.col("_in_window"), F.col("commission_pct")),
