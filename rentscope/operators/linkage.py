@@ -178,7 +178,9 @@ def resolve_links(props: DataFrame, history: DataFrame, max_rounds: int | None =
         best = open_cands.groupBy("property_id").agg(F.min(F.struct("tier", "pos", "realid")).alias("b")).select(
             "property_id", "b.tier", "b.pos", "b.realid"
         )
-        winners = materialize(
+        # Derived from the checkpointed candidates by two small aggregations,
+        # so it needs no checkpoint of its own.
+        winners = (
             best.groupBy("realid")
             .agg(F.min(F.struct("tier", "property_id")).alias("w"))
             .select("realid", F.col("w.property_id").alias("property_id"))
