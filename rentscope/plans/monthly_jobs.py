@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.functions.text import clean_code
 from rentscope.operators import eligibility as E
 from rentscope.operators import history as H
 from rentscope.operators import linkage as L
@@ -283,7 +282,3 @@ def check_drift(spark: SparkSession, root: str, period: "Period | str" = DEFAULT
     history = run.feed.linked.history
     latest = H.latest_observation(H.sentinel_to_null(history), ("avail", "avrent", "op_exp", "re_tax", "lse_term", "g_n"), text_metrics=("g_n",))
     return Q.check_drift(e, latest, run.period)[1]
-
-
-def in_sector_category(letter: str):
-    return clean_code("category").isin(*SECTORS[letter].categories)
