@@ -98,7 +98,8 @@ def entity_feed(spark: SparkSession, root: str, period: "Period | str" = DEFAULT
     ).drop("_split")
     spaces, placeholder = R.null_placeholder_sizes(spaces)
     spaces = materialize(spaces)
-    ranges = materialize(sector_ranges(history))
+    # Learned only when screening runs; otherwise left lazy for callers that ask.
+    ranges = materialize(sector_ranges(history)) if screen else sector_ranges(history)
     if screen:
         latest = H.latest_observation(H.sentinel_to_null(history), OBSERVED).select("realid", "metric", "value_num")
         screened, outliers = R.screen_outliers(spaces, ranges, latest)
