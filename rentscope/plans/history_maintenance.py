@@ -28,6 +28,40 @@ def diff_periods(spark: SparkSession, root: str, period: "Period | str" = DEFAUL
     return M.diff_periods(current, previous, p)
 
 
+DIFF_PERIODS_SQL = """
+with u as (select distinct space_id, loaded_at, lower(trim(status)) status,
+    nullif(case when regexp_matches(trim(property_id), '^\\{\\s*"\\$oid"\\s*:')
+       then trim(regexp_extract(trim(property_id), '^\\{\\s*"\\$oid"\\s*:\\s*"([^"]*)"\\s*\\}$', 1))
+       else trim(property_id) end, '') pid,
+    available_size, ask_min, ask_max, is_sublease, rent_basis, lease_expense, free_months, term_months, commission_pct, tax_amount
+  from listings),
+r as (select *, date_trunc('month', loaded_at) m,
+    row_number() over (partition by space_id, date_trunc('month', loaded_at) order by loaded_at desc, status asc nulls last) rn
+  from u where pid is not null),
+cur as (select * from r where rn = 1 and m = timestamp '2022-07-01'),
+prev as (select * from r where rn = 1 and m = timestamp '2022-06-01'),
+j as (select coalesce(c.space_id, p.space_id) space_id, c.space_id is not null in_c, p.space_id is not null in_p,
+    [{'f': 'available_size', 'o': trim(p.available_size::varchar), 'n': trim(c.available_size::varchar)},
+     {'f': 'ask_min', 'o': trim(p.ask_min), 'n': trim(c.ask_min)},
+     {'f': 'ask_max', 'o': trim(p.ask_max), 'n': trim(c.ask_max)},
+     {'f': 'status', 'o': p.status, 'n': c.status},
+     {'f': 'is_sublease', 'o': p.is_sublease::varchar, 'n': c.is_sublease::varchar},
+     {'f': 'rent_basis', 'o': trim(p.rent_basis), 'n': trim(c.rent_basis)},
+     {'f': 'lease_expense', 'o': p.lease_expense::varchar, 'n': c.lease_expense::varchar},
+     {'f': 'free_months', 'o': p.free_months::varchar, 'n': c.free_months::varchar},
+     {'f': 'term_months', 'o': p.term_months::varchar, 'n': c.term_months::varchar},
+     {'f': 'commission_pct', 'o': p.commission_pct::varchar, 'n': c.commission_pct::varchar},
+     {'f': 'tax_amount', 'o': p.tax_amount::varchar, 'n': c.tax_amount::varchar}] vals
+  from cur c full outer join prev p on c.space_id = p.space_id),
+f as (select space_id, in_c, in_p, unnest(vals, recursive := true) from j)
+select space_id, 'new' change, null field, null old_value, null new_value from j where not in_p
+union all select space_id, 'removed', null, null, null from j where not in_c
+union all select space_id, 'changed', f, o, n from f where in_c and in_p and o is distinct from n
+union all select space_id, 'leased_removed', 'status', o, n from f
+  where in_c and in_p and f = 'status' and coalesce(o = 'leased', false) and not coalesce(n = 'leased', false)
+"""
+
+
 def detect_relinks(spark: SparkSession, root: str, sector_letter: str = "O", period: "Period | str" = DEFAULT_PERIOD) -> DataFrame:
     """Entities whose feed property changed since the last stored snapshot."""
     p = Period.parse(period)
