@@ -192,6 +192,26 @@ def check_types(spark: SparkSession, root: str, sector: str = "O") -> DataFrame:
     return H.check_types(H.sector_rows(_history(spark, root), sector.upper()))
 
 
+CHECK_TYPES_SQL = """
+with h as (select * from survey_history where upper(trim(sector)) = 'O'),
+s as (select 'metcode' col, count_if(trim(metcode) <> '') filled, count_if(trim(metcode) <> '' and not regexp_full_match(trim(metcode), '[0-9]+')) other, count(metcode) n from h
+  union all select 'address' col, count_if(trim(address) <> '') filled, count_if(trim(address) <> '' and not regexp_full_match(trim(address), '[0-9]+')) other, count(address) n from h
+  union all select 'city' col, count_if(trim(city) <> '') filled, count_if(trim(city) <> '' and not regexp_full_match(trim(city), '[0-9]+')) other, count(city) n from h
+  union all select 'county' col, count_if(trim(county) <> '') filled, count_if(trim(county) <> '' and not regexp_full_match(trim(county), '[0-9]+')) other, count(county) n from h
+  union all select 'state' col, count_if(trim(state) <> '') filled, count_if(trim(state) <> '' and not regexp_full_match(trim(state), '[0-9]+')) other, count(state) n from h
+  union all select 'type1' col, count_if(trim(type1) <> '') filled, count_if(trim(type1) <> '' and not regexp_full_match(trim(type1), '[0-9]+')) other, count(type1) n from h
+  union all select 'type2' col, count_if(trim(type2) <> '') filled, count_if(trim(type2) <> '' and not regexp_full_match(trim(type2), '[0-9]+')) other, count(type2) n from h
+  union all select 'status' col, count_if(trim(status) <> '') filled, count_if(trim(status) <> '' and not regexp_full_match(trim(status), '[0-9]+')) other, count(status) n from h
+  union all select 'surstat' col, count_if(trim(surstat) <> '') filled, count_if(trim(surstat) <> '' and not regexp_full_match(trim(surstat), '[0-9]+')) other, count(surstat) n from h
+  union all select 'g_n' col, count_if(trim(g_n) <> '') filled, count_if(trim(g_n) <> '' and not regexp_full_match(trim(g_n), '[0-9]+')) other, count(g_n) n from h
+  union all select 'rnt_term' col, count_if(trim(rnt_term) <> '') filled, count_if(trim(rnt_term) <> '' and not regexp_full_match(trim(rnt_term), '[0-9]+')) other, count(rnt_term) n from h
+  union all select 'source' col, count_if(trim(source) <> '') filled, count_if(trim(source) <> '' and not regexp_full_match(trim(source), '[0-9]+')) other, count(source) n from h
+  union all select 'lease_own' col, count_if(trim(lease_own) <> '') filled, count_if(trim(lease_own) <> '' and not regexp_full_match(trim(lease_own), '[0-9]+')) other, count(lease_own) n from h
+  union all select 'sector' col, count_if(trim(sector) <> '') filled, count_if(trim(sector) <> '' and not regexp_full_match(trim(sector), '[0-9]+')) other, count(sector) n from h)
+select 'all_digits' "check", col "column", n from s where filled > 0 and other = 0
+"""
+
+
 def profile_columns(spark: SparkSession, root: str, sector: str = "O") -> DataFrame:
     """Null required columns and all-null contract columns of one sector's history."""
     letter = sector.upper()
