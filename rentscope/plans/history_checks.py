@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.contracts import StopCondition
+from rentscope.contracts import HISTORY_COLUMNS, StopCondition
 from rentscope.operators import history as H
 from rentscope.settings import DEFAULT_PERIOD, Period
 from rentscope.sources.tables import read_table
@@ -220,6 +220,26 @@ def profile_columns(spark: SparkSession, root: str, sector: str = "O") -> DataFr
     return H.profile_columns(rows, letter)
 
 
+# Text columns of the history table; survdate is a date, the rest are numbers.
+_HISTORY_TEXT = set("realid metcode propname address city county state type1 type2 status surstat g_n rnt_term source lease_own".split())
+
+
+def _cleaned(c: str) -> str:
+    if c in _HISTORY_TEXT:
+        return f"nullif(trim({c}), '')"
+    return c if c == "survdate" else f"nullif({c}, -1)"
+
+
+_OFFICE_REQUIRED = ["realid", "survdate", "metcode", "state", "type2", "size"]
+PROFILE_COLUMNS_SQL = (
+    "with h as (select * from survey_history where upper(trim(sector)) = 'O')\n"
+    + "\nunion all ".join(
+        [f"select 'null_required' \"check\", '{c}' \"column\", count_if({_cleaned(c)} is null) n from h having count_if({_cleaned(c)} is null) > 0" for c in _OFFICE_REQUIRED]
+        + [f"select 'all_null', '{c}', count(*) from h having count({_cleaned(c)}) = 0 and count(*) > 0" for c in HISTORY_COLUMNS["O"]]
+    )
+)
+
+
 def learn_metric_ranges(spark: SparkSession, root: str, sector: str = "O") -> DataFrame:
     """Per peer group and metric: learned low and high bounds (exact percentiles)."""
     letter = sector.upper()
