@@ -332,3 +332,22 @@ def update_phase_history(spark: SparkSession, root: str) -> DataFrame:
     """Retail phase rows with the lowest phase's sizes replaced by current sizes."""
     sizes = repair_retail_history_sizes(spark, root)
     return H.update_phase_history(read_table(spark, root, "retail_phases"), sizes).select("id", "phase", "totsize", "na_size", "a_size")
+
+
+UPDATE_PHASE_HISTORY_SQL = """
+with r as (select realid, case when a_size = -1 then 0 else a_size end a, case when n_size = -1 then 0 else n_size end n,
+             case when tot_size = -1 then null else tot_size end t from survey_history where upper(trim(sector)) = 'R'),
+s as (select realid, sum(distinct a) a_size, sum(distinct n) n_size, max(t) largest from r group by realid),
+m as (select r.realid, max(r.t) mt from r join s using (realid) where r.t = s.a_size + s.n_size group by r.realid),
+z as (select s.realid id, a_size za, n_size zn, coalesce(mt, largest) zt from s left join m using (realid)),
+p as (select id, nullif(phase, -1) phase, nullif(totsize, -1) totsize, nullif(na_size, -1) na_size, nullif(a_size, -1) a_size
+      from retail_phases),
+l as (select id, min(phase) lowest from p group by id),
+j as (select p.*, z.id is not null has, (p.phase is null or p.phase = l.lowest) low, zt, zn, za
+      from p left join l using (id) left join z using (id))
+select id, phase,
+  case when has and low then coalesce(zt, totsize) else totsize end totsize,
+  case when has and low then coalesce(zn, na_size) else na_size end na_size,
+  case when has and low then coalesce(za, a_size) else a_size end a_size
+from j
+"""
