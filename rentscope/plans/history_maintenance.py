@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rentscope.contracts import StopCondition
 from rentscope.operators import history as H
 from rentscope.operators import maintenance as M
+from rentscope.plans.history_checks import CHECK_TYPES_SQL
 from rentscope.plans.feed_linkage import _month_rows, link_properties
 from rentscope.settings import DEFAULT_PERIOD, Period, sector
 from rentscope.sources import store
@@ -221,6 +222,13 @@ def feed_schema_validation(spark: SparkSession, root: str, sector_letter: str =
     return store.stop_conditions(read_table(spark, root, "listings"), read_table(spark, root, "survey_history"), letter)
 
 
+FEED_SCHEMA_VALIDATION_SQL = (
+    "select 'no_links' \"check\", '*' \"column\", 0::bigint \"value\" from listings "
+    "having count_if(lower(trim(feed_sector)) = 'office' and (link_ids is not null or direct_id is not null)) = 0\n"
+    "union all select \"check\", \"column\", n from (" + CHECK_TYPES_SQL + ")"
+)
+
+
 def assert_can_write(checks: DataFrame) -> None:
     """Stop before any write when a stop condition failed."""
     failed = checks.limit(20).collect()
