@@ -86,6 +86,20 @@ def apartment_survey_intake(spark: SparkSession, root: str, cutover=APARTMENT_CU
     return out.select("property_id", "survey_date", "source", "completed_at")
 
 
+APARTMENT_SURVEY_INTAKE_SQL = """
+with a as (select *, case when trim(source) is null or trim(source) = '' then 'live' else lower(trim(source)) end s from apt_surveys),
+b as (select * from a where s in ('legacy', 'vendor', 'live') and survey_date >= date '2022-06-01'),
+c as (select b.* from b left join (select id from vendor_ids where valid) v on b.property_id = v.id
+      where not (s = 'vendor' and direct_id is not null and v.id is null)),
+d as (select *, row_number() over (partition by property_id, survey_date order by completed_at desc nulls last,
+    ren0 desc nulls last, ren1 desc nulls last, ren2 desc nulls last, ren3 desc nulls last, ren4 desc nulls last,
+    vac0 desc nulls last, vac1 desc nulls last, vac2 desc nulls last, vac3 desc nulls last, vac4 desc nulls last) rn
+  from c where s <> 'legacy')
+select property_id, survey_date, s source, completed_at from c where s = 'legacy'
+union all select property_id, survey_date, s, completed_at from d where rn = 1
+"""
+
+
 def apartment_survey_intake_log(spark: SparkSession, root: str, cutover=APARTMENT_CUTOVER) -> DataFrame:
     """Properties left without surveys, with the step that removed them."""
     _, log = A.survey_intake(_surveys(spark, root), read_table(spark, root, "vendor_ids"), _date(cutover))
