@@ -7,7 +7,9 @@ operator with its production parameters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rentscope.llm.decontamination import find_matches
 from rentscope.llm.near_duplicates import near_duplicates
 from rentscope.sources.tables import read_table
 
@@ -15,3 +17,19 @@ from rentscope.sources.tables import read_table
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share three quarters of their 5-word shingles."""
     return near_duplicates(read_table(spark, root, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document repeats benchmark items, and which ones."""
+    found = find_matches(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    total = lambda name: F.aggregate(name, F.lit(0).cast("long"), lambda a, b: a + b)
+    n_hit = total("ends") - total("starts")
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+        "longest_match",
+    )
