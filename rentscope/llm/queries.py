@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from rentscope.llm.decontamination import find_matches
 from rentscope.llm.near_duplicates import near_duplicates
+from rentscope.llm.toxicity import learn as learn_toxicity
+from rentscope.llm.toxicity import score_toxicity
 from rentscope.sources.tables import read_table
 
 
@@ -33,3 +35,9 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
         (n_hit > 0).alias("contaminated"),
         "longest_match",
     )
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score, decision and offending spans of each document."""
+    docs = read_table(spark, root, "documents")
+    return score_toxicity(docs, learn_toxicity(docs, read_table(spark, root, "labels")))

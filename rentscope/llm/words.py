@@ -65,6 +65,10 @@ class Texts:
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
+    def characters(self) -> np.ndarray:
+        """For each byte position the number of characters that begin before it, over all texts."""
+        return np.concatenate([[0], np.cumsum((self.data & 0xC0) != 0x80)])
+
     def lower(self) -> np.ndarray:
         """The buffer with A-Z in lower case."""
         return _LOWER[self.data]
@@ -80,6 +84,11 @@ class Words:
     hashes: np.ndarray
     text: np.ndarray
     first: np.ndarray
+    sums: np.ndarray
+
+    def prefixes(self, size: int) -> np.ndarray:
+        """Hashes of the first ``size`` bytes of the words; of the whole word, if it is shorter."""
+        return _span_hashes(self.sums, self.starts, np.minimum(self.starts + size, self.ends))
 
     def counts(self) -> np.ndarray:
         """Number of words of each text."""
@@ -127,6 +136,11 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
             at = end
 
 
+def _span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each piece of the buffer, from running sums; it does not depend on where the piece lies."""
+    return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(sums))[starts])
+
+
 def find_words(texts: Texts, kind: np.ndarray, lower: bool = True) -> Words:
     """All words of the texts, in order; ``kind`` marks the bytes that belong to words."""
     data = texts.lower() if lower else texts.data
@@ -139,6 +153,6 @@ def find_words(texts: Texts, kind: np.ndarray, lower: bool = True) -> Words:
     stops[cuts] = True
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[data] * powers(_BASE, len(data)))]) if len(data) else np.zeros(1, np.uint64)
-    hashes = mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(data) + 1)[starts])
+    hashes = _span_hashes(sums, starts, ends)
     first = np.searchsorted(starts, texts.bounds)
-    return Words(data, starts, ends, hashes, np.repeat(np.arange(len(texts)), np.diff(first)), first)
+    return Words(data, starts, ends, hashes, np.repeat(np.arange(len(texts)), np.diff(first)), first, sums)
