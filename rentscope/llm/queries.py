@@ -6,9 +6,12 @@ operator with its production parameters.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentscope.llm.byte_bpe import decode, encode, read_vocabulary
 from rentscope.llm.decontamination import find_matches
 from rentscope.llm.near_duplicates import near_duplicates
 from rentscope.llm.toxicity import learn as learn_toxicity
@@ -41,3 +44,15 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score, decision and offending spans of each document."""
     docs = read_table(spark, root, "documents")
     return score_toxicity(docs, learn_toxicity(docs, read_table(spark, root, "labels")))
+
+
+def token_ids(spark: SparkSession, root: str, ranks: str | None = None) -> DataFrame:
+    """Digests of the token ids of each document and of the text decoded from them.
+
+    ``ranks`` is the path of a rank file; by default the one for many languages in
+    the folder that the environment variable TOKENIZER_DIR names.
+    """
+    with open(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")) as lines:
+        vocabulary = read_vocabulary(lines.readlines())
+    decoded = decode(encode(read_table(spark, root, "documents"), vocabulary), vocabulary)
+    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

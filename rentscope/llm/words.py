@@ -88,7 +88,7 @@ class Words:
 
     def prefixes(self, size: int) -> np.ndarray:
         """Hashes of the first ``size`` bytes of the words; of the whole word, if it is shorter."""
-        return _span_hashes(self.sums, self.starts, np.minimum(self.starts + size, self.ends))
+        return span_hashes(self.sums, self.starts, np.minimum(self.starts + size, self.ends))
 
     def counts(self) -> np.ndarray:
         """Number of words of each text."""
@@ -136,11 +136,16 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
             at = end
 
 
-def _span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of each piece of the buffer, from running sums; it does not depend on where the piece lies."""
     return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(sums))[starts])
 
 
+def running_sums(data: np.ndarray) -> np.ndarray:
+    """Sums from which :func:`span_hashes` hashes any piece of the buffer."""
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[data] * powers(_BASE, max(1, len(data)))[: len(data)], dtype=np.uint64)])
+
+
 def find_words(texts: Texts, kind: np.ndarray, lower: bool = True) -> Words:
     """All words of the texts, in order; ``kind`` marks the bytes that belong to words."""
     data = texts.lower() if lower else texts.data
@@ -152,7 +157,7 @@ def find_words(texts: Texts, kind: np.ndarray, lower: bool = True) -> Words:
     begins[cuts] = True
     stops[cuts] = True
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[data] * powers(_BASE, len(data)))]) if len(data) else np.zeros(1, np.uint64)
-    hashes = _span_hashes(sums, starts, ends)
+    sums = running_sums(data)
+    hashes = span_hashes(sums, starts, ends)
     first = np.searchsorted(starts, texts.bounds)
     return Words(data, starts, ends, hashes, np.repeat(np.arange(len(texts)), np.diff(first)), first, sums)
