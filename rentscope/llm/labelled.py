@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+from typing import Any
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +20,8 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int = SAMPLE_DOCUMENTS) -> pa.Table:
-    """Columns ``text`` and ``label`` (0 or 1) of about ``per_class`` documents of each class, in a fixed order.
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int = SAMPLE_DOCUMENTS) -> DataFrame:
+    """Columns ``text`` and ``label`` (0 or 1) of about ``per_class`` documents of each class, in one partition and a fixed order.
 
     Ids are drawn by hash among the labelled ones that are not held out, so the
     sample does not depend on partitions. Only the drawn ids reach the documents.
@@ -26,4 +31,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     draw = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1_000_000)) / 1_000_000
     share = F.when(F.col("label") == 1, per_class / max(1, sizes.get(1, 0))).otherwise(per_class / max(1, sizes.get(0, 0)))
     drawn = known.where(draw < share)
-    return docs.select("doc_id", "text").where("text is not null").join(F.broadcast(drawn), "doc_id").orderBy(F.xxhash64("doc_id"), "text").select("text", F.col("label").cast("long").alias("label")).toArrow()
+    found = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(drawn), "doc_id")
+    return found.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "text").select("text", F.col("label").cast("long").alias("label"))
+
+
+def fit_in_task(sample: DataFrame, fit: Callable[[pa.Array, np.ndarray], Any]) -> Any:
+    """Runs ``fit(texts, labels)`` on a bounded sample in one task and returns the model it makes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, pa.schema([("text", pa.string()), ("label", pa.int64())])).combine_chunks()
+        texts = rows["text"].chunk(0) if len(rows) else pa.array([], pa.string())
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit(texts, rows["label"].to_numpy()))])], ["model"])
+
+    made = sample.mapInArrow(run, "model binary").collect()
+    return pickle.loads(made[0]["model"])

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentscope.llm.crf import Chain, train
-from rentscope.llm.labelled import SAMPLE_DOCUMENTS, held_out, labelled_sample
+from rentscope.llm.labelled import SAMPLE_DOCUMENTS, fit_in_task, held_out, labelled_sample
 from rentscope.llm.words import ALPHANUMERIC, Words, find_words, slices, texts_of
 
 #: Bytes of the word beginnings that count as features beside the whole word.
@@ -160,8 +160,7 @@ def _calibrate(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 def learn(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
     """Fits a model to about ``per_class`` labelled documents of each class (``labels.toxic``)."""
-    sample = labelled_sample(docs, labels, "toxic", per_class)
-    return fit(sample["text"].combine_chunks(), sample["label"].to_numpy())
+    return fit_in_task(labelled_sample(docs, labels, "toxic", per_class), fit)
 
 
 def _toxic_spans(texts: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, pa.Array, pa.Array]:
