@@ -17,16 +17,14 @@ from rentscope.contracts import REQUIRED_HISTORY_COLUMNS
 from rentscope.functions.text import lower_trim
 from rentscope.operators import history as H
 from rentscope.settings import SECTORS, Period
-from rentscope.sources.tables import checkpoint_dir
+from rentscope.sources.tables import shared_folder
 
 SNAPSHOT_PARTITIONS = ("sector", "period")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A folder for intermediate output on shared storage: under the cluster's
-    checkpoint folder, else under the warehouse folder."""
-    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{base.rstrip('/')}/{name}"
+    """A folder for intermediate output under the shared folder."""
+    return f"{shared_folder(spark).rstrip('/')}/{name}"
 
 
 def _delete(spark: SparkSession, path: str) -> None:

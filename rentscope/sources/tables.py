@@ -30,24 +30,22 @@ def month_feed(listings: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    return spark.sparkContext.getCheckpointDir()
+def shared_folder(spark: SparkSession) -> str:
+    """Folder for intermediate data that the driver and all executors reach.
 
-
-def _ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Use the cluster's checkpoint folder; when none is named, a folder under
-    the warehouse directory (the cluster's shared default file system)."""
+    This is the folder that the cluster names in ``spark.checkpoint.dir``. Without
+    one it is a folder under the warehouse directory, and outside local mode that
+    must not be a machine's own disk.
+    """
     sc = spark.sparkContext
-    if sc.getCheckpointDir():
-        return
-    d = checkpoint_dir(spark)
-    if not d:
-        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-    sc.setCheckpointDir(d)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not folder:
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        if folder.startswith(("file:", "/")) and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share; the warehouse is on a local disk")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
+    return folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -58,7 +56,7 @@ def materialize(df: DataFrame) -> DataFrame:
     stages that reuse a result many times (the claim rounds of linking, the
     roll-ups of one feed) analyse and optimise small plans.
     """
-    _ensure_checkpoint_dir(df.sparkSession)
+    shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
