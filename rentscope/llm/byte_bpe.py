@@ -9,6 +9,7 @@ pieces of the ids behind each other.
 from __future__ import annotations
 
 import base64
+import os
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -58,6 +59,12 @@ def read_vocabulary(lines: list[str]) -> Vocabulary:
     return Vocabulary(np.frombuffer(b"".join(pieces), np.uint8), bounds, np.array([ranks[bytes([b])] for b in range(256)]), pairs[:, 0].copy(), pairs[:, 1].copy())
 
 
+def load_vocabulary(path: str | None = None) -> Vocabulary:
+    """Reads a rank file; by default the one for many languages in the folder that TOKENIZER_DIR names."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")) as lines:
+        return read_vocabulary(lines.readlines())
+
+
 @lru_cache(maxsize=1)
 def _character_kinds() -> np.ndarray:
     kinds = np.full(0x110000, _OTHER, np.uint8)

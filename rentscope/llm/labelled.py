@@ -44,4 +44,4 @@ def fit_in_task(sample: DataFrame, fit: Callable[[pa.Array, np.ndarray], Any]) -
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit(texts, rows["label"].to_numpy()))])], ["model"])
 
     made = sample.mapInArrow(run, "model binary").collect()
-    return pickle.loads(made[0]["model"])
+    return pickle.loads(made[0]["model"]) if made else fit(pa.array([], pa.string()), np.zeros(0, np.int64))

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentscope.llm.components import connected_components
@@ -87,8 +87,8 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 digests.append(None)
                 bands.append(None)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
-            ["doc_id", "n_shingles", "digest", "bands"],
+            [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
+            ["doc_id", "text_key", "n_shingles", "digest", "bands"],
         )
 
 
@@ -159,7 +159,30 @@ def near_duplicates(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> Da
     Rows without an id have no links either; their component is null and they are
     kept. Rows that repeat an id are judged each by its own text.
     """
-    sketches = materialize(docs.select("doc_id", "text").mapInArrow(_sketches, "doc_id long, n_shingles long, digest long, bands array<long>"))
+    return _classified(docs, block_shingles).drop("text_key")
+
+
+def remove_near_duplicates(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+    """One document of each group of :func:`near_duplicates`, with all columns; rows repeated in id and text stay once."""
+    found = _classified(docs, block_shingles).where("kept")
+    # A null id never equals another, so each of those rows counts as single.
+    kept = found.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(F.count("*").alias("_copies"))
+    rows = docs.select(F.struct("*").alias("_row"))
+    same = F.col("_row.doc_id").eqNullSafe(F.col("_id")) & (_text_key("_row.text") == F.col("_key"))
+    single = rows.join(kept.where("_copies = 1 or _id is null"), same, "left_semi")
+    repeated = rows.join(kept.where("_copies > 1 and _id is not null"), same).groupBy("_id", "_key").agg(F.min("_row").alias("_row"))
+    return single.union(repeated.select("_row")).select("_row.*")
+
+
+def _text_key(text: str) -> Column:
+    """A hash of the text; null and empty texts have one too."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
+def _classified(docs: DataFrame, block_shingles: int) -> DataFrame:
+    """The rows of :func:`near_duplicates` with a hash of their text."""
+    texts = docs.select("doc_id", "text", _text_key("text").alias("text_key"))
+    sketches = materialize(texts.mapInArrow(_sketches, "doc_id long, text_key long, n_shingles long, digest long, bands array<long>"))
     usable = "doc_id is not null and digest is not null"
     # All exact copies become one class; only classes are linked.
     classes = materialize(sketches.where(usable).groupBy("digest").agg(F.min("doc_id").alias("first"), F.min("n_shingles").alias("n_shingles"), F.min_by("bands", "doc_id").alias("bands")))
@@ -179,6 +202,6 @@ def near_duplicates(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> Da
     linked = linked.join(lowest, "component").select(F.col("node").alias("digest"), "lowest")
     of_class = classes.select("digest", "first").join(linked, "digest", "left").select("digest", F.coalesce("lowest", "first").alias("component_id"))
 
-    alone = sketches.where(f"not ({usable})").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    found = sketches.where(usable).join(of_class, "digest").select("doc_id", "n_shingles", "component_id").union(alone)
+    alone = sketches.where(f"not ({usable})").select("doc_id", "text_key", "n_shingles", F.col("doc_id").alias("component_id"))
+    found = sketches.where(usable).join(of_class, "digest").select("doc_id", "text_key", "n_shingles", "component_id").union(alone)
     return found.withColumn("kept", F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True)))

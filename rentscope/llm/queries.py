@@ -6,14 +6,13 @@ operator with its production parameters.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.llm.byte_bpe import decode, encode, read_vocabulary
+from rentscope.llm.byte_bpe import decode, encode, load_vocabulary
 from rentscope.llm.decontamination import find_matches
 from rentscope.llm.near_duplicates import near_duplicates
+from rentscope.llm.personal_data import find_personal_data, train_tagger
 from rentscope.llm.toxicity import learn as learn_toxicity
 from rentscope.llm.toxicity import score_toxicity
 from rentscope.sources.tables import read_table
@@ -47,12 +46,13 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def token_ids(spark: SparkSession, root: str, ranks: str | None = None) -> DataFrame:
-    """Digests of the token ids of each document and of the text decoded from them.
-
-    ``ranks`` is the path of a rank file; by default the one for many languages in
-    the folder that the environment variable TOKENIZER_DIR names.
-    """
-    with open(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")) as lines:
-        vocabulary = read_vocabulary(lines.readlines())
+    """Digests of the token ids of each document and of the text decoded from them; ``ranks`` is the path of a rank file."""
+    vocabulary = load_vocabulary(ranks)
     decoded = decode(encode(read_table(spark, root, "documents"), vocabulary), vocabulary)
     return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in each document: counts by kind and all spans."""
+    found = find_personal_data(read_table(spark, root, "documents"), train_tagger())
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base_spans", 256).alias("base_sha256"), "spans")
