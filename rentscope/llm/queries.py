@@ -15,8 +15,18 @@ from rentscope.llm.near_duplicates import near_duplicates
 from rentscope.llm.personal_data import find_personal_data, train_tagger
 from rentscope.llm.toxicity import learn as learn_toxicity
 from rentscope.llm.toxicity import score_toxicity
+from rentscope.llm.url_filter import Rule, judge_urls
 from rentscope.sources.tables import read_table
 
+#: Which sites and languages are wanted; the longest rule that fits a URL decides it.
+URL_RULES = [
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+]
+
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share three quarters of their 5-word shingles."""
@@ -56,3 +66,8 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in each document: counts by kind and all spans."""
     found = find_personal_data(read_table(spark, root, "documents"), train_tagger())
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page is wanted, by rule or by the look of its URL."""
+    return judge_urls(read_table(spark, root, "pages"), URL_RULES)
