@@ -45,3 +45,19 @@ def fit_in_task(sample: DataFrame, fit: Callable[[pa.Array, np.ndarray], Any]) -
 
     made = sample.mapInArrow(run, "model binary").collect()
     return pickle.loads(made[0]["model"]) if made else fit(pa.array([], pa.string()), np.zeros(0, np.int64))
+
+
+def log_odds(chance: np.ndarray) -> np.ndarray:
+    """``log(p / (1 - p))``, with chances kept off 0 and 1."""
+    chance = np.clip(chance, 1e-6, 1 - 1e-6)
+    return np.log(chance / (1 - chance))
+
+
+def calibrate(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
+    """Slope and offset of a logistic curve, by Newton steps with a weak pull to 0."""
+    design, w = np.stack([x, np.ones(len(x))], axis=1), np.zeros(2)
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-np.clip(design @ w, -30, 30)))
+        slope = design.T @ (p - y) + 0.1 * w
+        w = w - np.linalg.solve((design * (p * (1 - p))[:, None]).T @ design + 0.1 * np.eye(2), slope)
+    return float(w[0]), float(w[1])

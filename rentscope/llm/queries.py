@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from rentscope.llm.byte_bpe import decode, encode, load_vocabulary
 from rentscope.llm.decontamination import find_matches
+from rentscope.llm.line_quality import learn as learn_quality
+from rentscope.llm.line_quality import score_quality
 from rentscope.llm.near_duplicates import near_duplicates
 from rentscope.llm.personal_data import find_personal_data, train_tagger
 from rentscope.llm.toxicity import learn as learn_toxicity
@@ -71,3 +73,9 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page is wanted, by rule or by the look of its URL."""
     return judge_urls(read_table(spark, root, "pages"), URL_RULES)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score and decision for each document."""
+    docs = read_table(spark, root, "documents")
+    return score_quality(docs, learn_quality(docs, read_table(spark, root, "labels")))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentscope.llm.crf import Chain, train
-from rentscope.llm.labelled import SAMPLE_DOCUMENTS, fit_in_task, held_out, labelled_sample
+from rentscope.llm.labelled import SAMPLE_DOCUMENTS, calibrate, fit_in_task, held_out, labelled_sample, log_odds
 from rentscope.llm.words import ALPHANUMERIC, Words, find_words, slices, texts_of
 
 #: Bytes of the word beginnings that count as features beside the whole word.
@@ -84,12 +84,7 @@ def _peak(words: Words, marginals: np.ndarray) -> np.ndarray:
     full = np.flatnonzero(words.counts())
     if len(full):
         peak[full] = np.maximum.reduceat(marginals, words.first[full])
-    return _log_odds(peak)
-
-
-def _log_odds(chance: np.ndarray) -> np.ndarray:
-    chance = np.clip(chance, 1e-6, 1 - 1e-6)
-    return np.log(chance / (1 - chance))
+    return log_odds(peak)
 
 
 def _document_counts(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -144,20 +139,10 @@ def fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
     first = np.concatenate([[0], np.cumsum(words.counts()[used])])
     model.chain = train(values[keep][:, None], tagged[keep].astype(np.int64), first, LEVELS + 1, 2)
     peak = _peak(words, model.token_marginals(words))
-    model.slope, model.offset = _calibrate(peak[~learnt], labels[~learnt])
+    model.slope, model.offset = calibrate(peak[~learnt], labels[~learnt])
     return model
 
 
-def _calibrate(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic curve, by Newton steps with a weak pull to 0."""
-    design, w = np.stack([x, np.ones(len(x))], axis=1), np.zeros(2)
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(design @ w, -30, 30)))
-        slope = design.T @ (p - y) + 0.1 * w
-        w = w - np.linalg.solve((design * (p * (1 - p))[:, None]).T @ design + 0.1 * np.eye(2), slope)
-    return float(w[0]), float(w[1])
-
-
 def learn(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
     """Fits a model to about ``per_class`` labelled documents of each class (``labels.toxic``)."""
     return fit_in_task(labelled_sample(docs, labels, "toxic", per_class), fit)
@@ -168,7 +153,7 @@ def _toxic_spans(texts: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, pa.
     view = texts_of(texts)
     words = find_words(view, ALPHANUMERIC)
     marginals = model.token_marginals(words)
-    toxic = np.flatnonzero(model.calibrated(_log_odds(marginals)) >= THRESHOLD)
+    toxic = np.flatnonzero(model.calibrated(log_odds(marginals)) >= THRESHOLD)
     new = np.concatenate([[True], (np.diff(toxic) > 1) | (np.diff(words.text[toxic]) > 0)])[: len(toxic)]
     last = np.concatenate([new[1:], [True]])[: len(toxic)]
     characters = view.characters()
