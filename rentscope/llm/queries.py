@@ -15,6 +15,8 @@ from rentscope.llm.line_quality import learn as learn_quality
 from rentscope.llm.line_quality import score_quality
 from rentscope.llm.near_duplicates import near_duplicates
 from rentscope.llm.personal_data import find_personal_data, train_tagger
+from rentscope.llm.secret_scan import find_secrets
+from rentscope.llm.secret_scan import learn as learn_secrets
 from rentscope.llm.toxicity import learn as learn_toxicity
 from rentscope.llm.toxicity import score_toxicity
 from rentscope.llm.url_filter import Rule, judge_urls
@@ -79,3 +81,9 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score and decision for each document."""
     docs = read_table(spark, root, "documents")
     return score_quality(docs, learn_quality(docs, read_table(spark, root, "labels")))
+
+
+def leaked_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in each document: counts by kind and all spans."""
+    found = find_secrets(read_table(spark, root, "documents"), learn_secrets())
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"), "spans")
