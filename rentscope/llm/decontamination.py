@@ -26,6 +26,8 @@ from rentscope.sources.tables import materialize
 
 #: Words of a benchmark item that count as a leak when they occur in a row.
 WINDOW_WORDS = 10
+#: Bytes of documents that one suffix array covers.
+SHARD_BYTES = 3_000_000
 #: UTF-8 bytes of benchmark text that one pass sends to the tasks.
 BLOCK_BYTES = 8_000_000
 
@@ -182,7 +184,7 @@ def _combined(old: dict, new: dict) -> dict:
 
 def _matcher(items: TestItems, first: bool, last: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=SHARD_BYTES):
             found = search(batch.column("text"), items)
             if not first:
                 earlier = batch.select(found.schema.names).to_pylist()
@@ -219,7 +221,7 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK
 
 def _keeper(items: TestItems) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=SHARD_BYTES):
             yield batch.filter(pc.equal(search(batch.column("text"), items).column("longest_match"), 0))
 
     return run

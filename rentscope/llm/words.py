@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once in a task; a longer document makes a slice of its own.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 _ASCII_SPACE = np.zeros(256, bool)
 _ASCII_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -32,16 +32,19 @@ _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTE_VALUES = np.random.default_rng(20210831).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
-@lru_cache(maxsize=2)
 def _powers(base: int, size: int) -> np.ndarray:
     out = np.full(size, np.uint64(base))
     out[0] = 1
     return np.multiply.accumulate(out)
 
 
+_kept_powers = lru_cache(maxsize=2)(_powers)
+
+
 def powers(base: np.uint64, size: int) -> np.ndarray:
-    """``base ** i`` modulo 2**64 for i below ``size``."""
-    return _powers(int(base), 1 << max(16, int(size - 1).bit_length()))[:size]
+    """``base ** i`` modulo 2**64 for i below ``size``; those for usual slices are kept."""
+    usual = 2 * SLICE_BYTES
+    return _kept_powers(int(base), usual)[:size] if size <= usual else _powers(int(base), size)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
