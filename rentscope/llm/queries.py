@@ -14,6 +14,7 @@ from rentscope.llm.decontamination import find_matches
 from rentscope.llm.line_quality import learn as learn_quality
 from rentscope.llm.line_quality import score_quality
 from rentscope.llm.near_duplicates import near_duplicates
+from rentscope.llm.nearest import nearest_neighbours
 from rentscope.llm.personal_data import find_personal_data, train_tagger
 from rentscope.llm.secret_scan import find_secrets
 from rentscope.llm.secret_scan import learn as learn_secrets
@@ -87,3 +88,8 @@ def leaked_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Credentials in each document: counts by kind and all spans."""
     found = find_secrets(read_table(spark, root, "documents"), learn_secrets())
     return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    return nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
