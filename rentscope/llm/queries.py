@@ -18,6 +18,7 @@ from rentscope.llm.nearest import nearest_neighbours
 from rentscope.llm.personal_data import find_personal_data, train_tagger
 from rentscope.llm.secret_scan import find_secrets
 from rentscope.llm.secret_scan import learn as learn_secrets
+from rentscope.llm.suffix_tree_lm import score_texts
 from rentscope.llm.toxicity import learn as learn_toxicity
 from rentscope.llm.toxicity import score_toxicity
 from rentscope.llm.url_filter import Rule, judge_urls
@@ -93,3 +94,8 @@ def leaked_secrets(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, by inner product."""
     return nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is under a language model of the others."""
+    return score_texts(read_table(spark, root, "documents"))
