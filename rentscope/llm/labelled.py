@@ -53,8 +53,13 @@ def log_odds(chance: np.ndarray) -> np.ndarray:
     return np.log(chance / (1 - chance))
 
 
-def calibrate(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic curve, by Newton steps with a weak pull to 0."""
+def calibrate(x: np.ndarray, y: np.ndarray, rising: bool) -> tuple[float, float]:
+    """Slope and offset of a logistic curve from log odds to labels, by Newton steps with a weak pull to 0.
+
+    Three cases at either end stand for the direction that is known beforehand.
+    """
+    x = np.concatenate([x, log_odds(np.repeat([0.0, 1.0], 3))])
+    y = np.concatenate([y, np.repeat([0, 1] if rising else [1, 0], 3)])
     design, w = np.stack([x, np.ones(len(x))], axis=1), np.zeros(2)
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(design @ w, -30, 30)))

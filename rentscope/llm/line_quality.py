@@ -114,7 +114,7 @@ def fit(texts: pa.Array, labels: np.ndarray) -> QualityModel:
         np.maximum.at(worst, of_text, bad)
         tags = suspect & ((bad >= 0.5) | (bad == worst[of_text]))
     share = log_odds(bad_share(bad, sizes, first))
-    return QualityModel(chain, *calibrate(share[~learnt], labels[~learnt]))
+    return QualityModel(chain, *calibrate(share[~learnt], labels[~learnt], rising=False))
 
 
 def learn(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_DOCUMENTS) -> QualityModel:

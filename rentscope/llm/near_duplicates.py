@@ -200,7 +200,8 @@ def _classified(docs: DataFrame, block_shingles: int) -> DataFrame:
     linked = connected_components(similar).join(classes.select(F.col("digest").alias("node"), "first"), "node")
     lowest = linked.groupBy("component").agg(F.min("first").alias("lowest"))
     linked = linked.join(lowest, "component").select(F.col("node").alias("digest"), "lowest")
-    of_class = classes.select("digest", "first").join(linked, "digest", "left").select("digest", F.coalesce("lowest", "first").alias("component_id"))
+    # Written out, so that the join with all rows stands alone and Spark can split the copies of one text.
+    of_class = materialize(classes.select("digest", "first").join(linked, "digest", "left").select("digest", F.coalesce("lowest", "first").alias("component_id")))
 
     alone = sketches.where(f"not ({usable})").select("doc_id", "text_key", "n_shingles", F.col("doc_id").alias("component_id"))
     found = sketches.where(usable).join(of_class, "digest").select("doc_id", "text_key", "n_shingles", "component_id").union(alone)

@@ -130,7 +130,9 @@ def fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
     evidence, levels = hashes[strong], np.minimum(LEVELS, 1 + np.log2(ratio[strong] / MIN_RATIO).astype(np.int64))
     table = np.zeros(1 << 16, bool)
     table[(evidence & np.uint64(0xFFFF)).astype(np.int64)] = True
-    model = ToxicityModel(evidence, table, levels, Chain(np.zeros((LEVELS + 1, 2)), np.zeros((2, 2))), 1.0, 0.0)
+    model = ToxicityModel(evidence, table, levels, Chain(np.zeros((LEVELS + 1, 2)), np.zeros((2, 2))), 0.0, -10.0)
+    if not len(evidence):  # nothing tells toxic documents from others, so none is rejected
+        return model
 
     values = _values(words, model)
     tagged = (values > 0) & (labels[words.text] == 1)
@@ -139,7 +141,7 @@ def fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
     first = np.concatenate([[0], np.cumsum(words.counts()[used])])
     model.chain = train(values[keep][:, None], tagged[keep].astype(np.int64), first, LEVELS + 1, 2)
     peak = _peak(words, model.token_marginals(words))
-    model.slope, model.offset = calibrate(peak[~learnt], labels[~learnt])
+    model.slope, model.offset = calibrate(peak[~learnt], labels[~learnt], rising=True)
     return model
 
 

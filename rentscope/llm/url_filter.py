@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -145,9 +146,9 @@ def learn(examples: DataFrame) -> UrlModel:
     steps = found.groupBy(F.round("difference", 2).alias("step")).agg(F.count_if(F.col("verdict") == "allow").alias("allow"), F.count_if(F.col("verdict") == "block").alias("block")).where("step is not null").orderBy("step").collect()
     all_allow, all_block = max(1, sum(s["allow"] for s in steps)), max(1, sum(s["block"] for s in steps))
     lost, stopped, best = 0.0, 0.0, (0.0, 0.0)
-    for step in steps:
+    for step, after in pairwise(steps):
         lost, stopped = lost + step["allow"] / all_allow, stopped + step["block"] / all_block
-        best = max(best, (stopped - lost, step["step"] + 0.005))
+        best = max(best, (stopped - lost, (step["step"] + after["step"]) / 2))
     model.threshold = best[1]
     return model
 
