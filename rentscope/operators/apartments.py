@@ -66,7 +66,7 @@ def filter_survey_sources(df: DataFrame, cutover: dt.date) -> tuple[DataFrame, D
     per_prop = (
         staged.filter(F.col("property_id").isNotNull())
         .groupBy("property_id")
-        .agg(F.max(ok_source & (F.col("survey_date") >= F.lit(cutover))).alias("_any_kept"), F.max(ok_source).alias("_any_source"))
+        .agg(F.max(F.coalesce(ok_source & (F.col("survey_date") >= F.lit(cutover)), F.lit(False))).alias("_any_kept"), F.max(ok_source).alias("_any_source"))
         .filter(~F.col("_any_kept"))
     )
     log = per_prop.select(
@@ -161,7 +161,7 @@ def filter_linked_or_new(df: DataFrame, apt_history: DataFrame, period: Period)
     return j.withColumn("reason", reason).drop("_did", "_hist_id", "_in_hist")
 
 
-def screen_new_apartments(df: DataFrame, apt_history: DataFrame, unit_cols: Sequence[str]) -> DataFrame:
+def screen_new_apartments(df: DataFrame, apt_history: DataFrame, unit_cols: Sequence[str], by_unit_type: bool = False) -> DataFrame:
     """Net-new properties (no direct id) rejected for a link into history
     (wins) or for having no units. One row per rejected property."""
     new = df.filter(F.col("direct_id").isNull() | (F.trim("direct_id") == ""))
@@ -175,7 +175,9 @@ def screen_new_apartments(df: DataFrame, apt_history: DataFrame, unit_cols: Sequ
     no_units = F.lit(True)
     for c in unit_cols:
         no_units = no_units & F.coalesce(F.col(c) == 0, F.lit(True))
-    per = new.groupBy("property_id").agg(F.max(no_units).alias("_none"))
+    # With one row per unit type a property has units if any of its rows does.
+    over_rows = F.min(no_units) if by_unit_type else F.max(no_units)
+    per = new.groupBy("property_id").agg(over_rows.alias("_none"))
     j = per.join(hits, "property_id", "left")
     reason = F.when(F.col("_hit"), F.lit("link_in_history")).when(F.col("_none"), F.lit("no_units"))
     return j.select("property_id", reason.alias("reason")).filter(F.col("reason").isNotNull())
@@ -298,12 +300,13 @@ def merge_duplicate_units(units: DataFrame) -> DataFrame:
     day = nl.groupBy(*keys).agg(
         F.avg("avg_rent").alias("_rent"), F.sum("vacant").alias("_vac"), F.sum("units").alias("_units"), F.avg("sqftavg").alias("_sqft")
     )
-    newest = first_per_key(day, ["property_id", "spacetype"], [("survey_date", "desc")]).select(
-        "property_id", "spacetype", F.col("_units").alias("_n_units"), F.col("_sqft").alias("_n_sqft")
+    pair = ["property_id", "spacetype"]
+    newest = first_per_key(day, pair, [("survey_date", "desc")]).select(
+        *[F.col(k).alias(f"_d_{k}") for k in pair], F.col("_units").alias("_n_units"), F.col("_sqft").alias("_n_sqft")
     )
     d2 = day.select(*[F.col(k).alias(f"_d_{k}") for k in keys], "_rent", "_vac")
     j = nl.join(d2, [F.col(k).eqNullSafe(F.col(f"_d_{k}")) for k in keys], "left").drop(*[f"_d_{k}" for k in keys])
-    j = j.join(newest, ["property_id", "spacetype"], "left")
+    j = j.join(newest, [F.col(k).eqNullSafe(F.col(f"_d_{k}")) for k in pair], "left").drop(*[f"_d_{k}" for k in pair])
     return j.withColumns(
         {"avg_rent": F.col("_rent"), "vacant": F.col("_vac"), "units": F.col("_n_units").cast("bigint"), "sqftavg": F.col("_n_sqft")}
     ).drop("_rent", "_vac", "_n_units", "_n_sqft")
@@ -331,7 +334,7 @@ def reconcile_counts(apt_history: DataFrame, output: DataFrame, large: int = 300
         .groupBy(F.col("metro").alias("metcode"))
         .agg(F.count(F.lit(1)).alias("out_rows"))
     )
-    j = h.join(o, "metcode", "full_outer").select(
+    j = h.join(o, "metcode", "full_outer").filter(F.col("metcode").isNotNull()).select(
         "metcode", F.coalesce("hist_rows", F.lit(0)).alias("hist_rows"), F.coalesce("out_rows", F.lit(0)).alias("out_rows")
     )
     pct = F.when(F.col("hist_rows") != 0, F.abs(F.col("out_rows") - F.col("hist_rows")) / F.col("hist_rows"))
@@ -438,3 +441,13 @@ def overlay_structurals(df: DataFrame, apt_history: DataFrame, vendor_ids: DataF
         }
     )
     return out.select(*df.columns, "overlay")
+
+
+def append_to_history(history: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """History with new rows: they replace stored rows of the same keys, so appending them again changes nothing.
+
+    Numbers stored as -1 are missing and become null, like in the new rows.
+    """
+    numbers = {c: F.when(F.col(c) != -1, F.col(c)) for c, kind in history.dtypes if kind in ("double", "bigint", "int")}
+    stored = history.withColumns(numbers).select(*rows.columns) if numbers else history.select(*rows.columns)
+    return stored.join(rows.select(*keys).distinct(), list(keys), "left_anti").unionByName(rows)

@@ -140,6 +140,19 @@ def apply_survey_window(feed: DataFrame, period: Period) -> DataFrame:
     ).drop("_in_window", "_priced")
 
 
+STALE_TERMS = ("commission_text", "term_text", "occupancy_expense", "lease_expense", "cam", "tax_amount", "free_months", "allowance")
+
+
+def strip_stale_terms(feed: DataFrame, period: Period) -> DataFrame:
+    """Null the costs and term texts of rows that :func:`apply_survey_window` re-dated.
+
+    The structured commission and term are gone by then; without this the text
+    parsers would bring the old values back.
+    """
+    current = F.coalesce(F.col("original_date"), F.lit(period.fifteenth)).between(F.lit(period.window_start), F.lit(period.window_end))
+    return feed.withColumns({c: F.when(current, F.col(c)) for c in STALE_TERMS if c in feed.columns})
+
+
 def effective_availability(feed: DataFrame, period: Period) -> DataFrame:
     """Available and leased size of each space.
 

@@ -17,8 +17,6 @@ from rentscope.settings import SECTORS, Period, SectorPreset
 
 # Net-new buildings smaller than this are not admitted (retail excepted).
 MIN_NET_NEW_SIZE = 10000.0
-# Retail park anchor parts equal in more than this many properties are reported.
-EQUAL_PARTS_MIN_CASES = 15
 
 
 def _true(c: "str | Column") -> Column:
@@ -200,10 +198,10 @@ def audit_anchors(props: DataFrame, rows: DataFrame) -> DataFrame:
     """Retail anchor-consistency findings: (property_id, rule).
 
     Rules: no_status; wrongly_anchor; wrongly_not_anchor; anchor_without_size;
-    nonanchor_without_size; equal_parts (reported only when more than 15
-    properties have it); several_park_ranks; lone_part_unequal_park;
+    nonanchor_without_size; equal_parts; several_park_ranks; lone_part_unequal_park;
     parts_not_summing; several_park_sizes. ``props`` carries ``anchor`` as
-    decided by size and tenancy.
+    decided by size and tenancy. ``cases`` counts the properties of each rule:
+    a rule with very few is more often a data slip than a pattern.
     """
     a, n, park = F.col("park_anchor_size"), F.col("park_nonanchor_size"), F.col("park_size")
     ranks = rows.groupBy("property_id").agg(F.count_distinct("park_size_rank").alias("_ranks"))
@@ -228,14 +226,9 @@ def audit_anchors(props: DataFrame, rows: DataFrame) -> DataFrame:
     ]
     arr = F.array(*[F.when(test, F.lit(name)) for name, test in rules])
     found = p.select("property_id", F.explode(F.filter(arr, lambda x: x.isNotNull())).alias("rule"))
-    # One-row count of equal-parts cases, attached by a broadcast equi-join.
-    equal_cases = found.filter(F.col("rule") == "equal_parts").agg(F.count(F.lit(1)).alias("_eq")).withColumn("_k", F.lit(1))
-    return (
-        found.withColumn("_k", F.lit(1))
-        .join(F.broadcast(equal_cases), "_k")
-        .filter((F.col("rule") != "equal_parts") | (F.col("_eq") > EQUAL_PARTS_MIN_CASES))
-        .select("property_id", "rule")
-    )
+    # At most one row per rule.
+    cases = found.groupBy("rule").agg(F.count(F.lit(1)).alias("cases"))
+    return found.join(F.broadcast(cases), "rule").select("property_id", "rule", "cases")
 
 
 def sector_preset(letter: str) -> SectorPreset:

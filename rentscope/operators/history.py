@@ -396,8 +396,9 @@ def learn_ranges(
         .when(kind == "min", F.least(p01, F.lit(float(YEAR_FLOOR))))
     )
     hi = F.when(kind.isin("1p99p", "max"), p99).when(kind == "min", F.lit(float(anchor.year)))
-    lo = F.when(thin_fb, F.when(F.col("metric") == "avrent", F.lit(RENT_DEFAULT_BOUNDS[0]))).otherwise(lo)
-    hi = F.when(thin_fb, F.when(F.col("metric") == "avrent", F.lit(RENT_DEFAULT_BOUNDS[1]))).otherwise(hi)
+    is_rent = F.col("metric").isin("avrent", "n_avrent", "a_avrent")
+    lo = F.when(thin_fb, F.when(is_rent, F.lit(RENT_DEFAULT_BOUNDS[0]))).otherwise(lo)
+    hi = F.when(thin_fb, F.when(is_rent, F.lit(RENT_DEFAULT_BOUNDS[1]))).otherwise(hi)
     return joined.select("metcode", "type2", "metric", lo.cast("double").alias("lo"), hi.cast("double").alias("hi"), F.coalesce("n", "fb_n").alias("n"))
 
 

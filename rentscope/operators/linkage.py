@@ -109,7 +109,7 @@ def link_candidates(props: DataFrame, hist_ids: DataFrame) -> DataFrame:
     return live.groupBy("property_id", "realid").agg(F.min("pos").alias("pos"))
 
 
-def resolve_links(props: DataFrame, history: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def resolve_links(props: DataFrame, history: DataFrame) -> DataFrame:
     """One history id per property, decided in deterministic claim rounds.
 
     ``props`` has one row per property with ``letter`` (sector), ``link_ids``,
@@ -170,11 +170,9 @@ def resolve_links(props: DataFrame, history: DataFrame, max_rounds: int | None =
     ranked = materialize(ranked)
     open_cands = materialize(ranked.join(claimed, "realid", "left_anti"))
     won = None
-    rounds = 0
     # Every round removes at least one candidate from every proposing property,
     # so the loop ends after at most the longest candidate list.
-    while not open_cands.isEmpty() and (max_rounds is None or rounds < max_rounds):
-        rounds += 1
+    while not open_cands.isEmpty():
         best = open_cands.groupBy("property_id").agg(F.min(F.struct("tier", "pos", "realid")).alias("b")).select(
             "property_id", "b.tier", "b.pos", "b.realid"
         )
@@ -254,8 +252,8 @@ def diagnose_unlinked(props: DataFrame, links: DataFrame, history: DataFrame, ye
 
     Reasons in order: 'missing_id' (no list and no direct id as delivered),
     'shared_direct_id' (its direct id was cleared), 'no_link' (no id of any
-    sector), 'link_not_live' (ids of its sector exist but none in history),
-    'other_sector' (only ids of other sectors). Buildings from year Y-1 on are
+    sector), 'link_not_live' (ids exist but none in history), 'other_sector'
+    (the ids in history belong to other sectors). Buildings from year Y-1 on are
     exempt from the last three.
     """
     hist_ids = history_ids(history)
@@ -268,14 +266,13 @@ def diagnose_unlinked(props: DataFrame, links: DataFrame, history: DataFrame, ye
         .groupBy("property_id")
         .agg(
             F.count(F.lit(1)).alias("_any"),
-            F.count_if(F.col("id").startswith(F.col("letter"))).alias("_own"),
-            F.count_if(F.col("id").startswith(F.col("letter")) & F.coalesce(F.col("_live"), F.lit(False))).alias("_own_live"),
+            F.count("_live").alias("_n_live"),
         )
     )
     unlinked = props.join(links.filter(F.col("realid").isNotNull()).select("property_id"), "property_id", "left_anti")
     u = unlinked.join(summary, "property_id", "left")
     any_ids = F.coalesce(F.col("_any"), F.lit(0))
-    own = F.coalesce(F.col("_own"), F.lit(0))
+    n_live = F.coalesce(F.col("_n_live"), F.lit(0))
     recent = F.coalesce(F.col("year_built") >= year - 1, F.lit(False))
     raw_missing = F.col("link_ids_raw").isNull() & F.col("direct_id_raw").isNull()
     reason = first_reason(
@@ -284,8 +281,8 @@ def diagnose_unlinked(props: DataFrame, links: DataFrame, history: DataFrame, ye
             ("shared_direct_id", F.col("direct_id_cleared")),
             ("recent_construction", recent),
             ("no_link", any_ids == 0),
-            ("link_not_live", own > 0),
-            ("other_sector", own == 0),
+            ("link_not_live", n_live == 0),
+            ("other_sector", F.lit(True)),
         ]
     )
     return u.select("property_id", reason.alias("reason"))

@@ -182,7 +182,7 @@ def apply_survivorship(new_rows: DataFrame, history: DataFrame) -> tuple[DataFra
     Returns (new rows, rewritten history rows of matched entities).
     """
     newest_nonnull = history.groupBy("entity_id").agg(
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("survdate"))).alias(f"_h_{c}") for c in HISTORY_WINS + FEED_WINS],
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.struct("survdate", c))).alias(f"_h_{c}") for c in HISTORY_WINS + FEED_WINS],
         F.lit(True).alias("_has_history"),
     )
     newest_row = first_per_key(history, ["entity_id"], [("survdate", "desc")], list(FEED_WINS)).select(

@@ -21,7 +21,7 @@ from rentscope.settings import Period
 
 ENTITY = ["letter", "entity_id"]
 # Entity measure -> history metric of its learned bounds.
-RANGED = {"size": "size", "year_built": "year", "ask_rent": "avrent", "expense": "op_exp", "tax": "re_tax", "free_months": "free_re", "commission": "comm1"}
+RANGED = {"size": "size", "year_built": "year", "ask_rent": "avrent", "n_avrent": "n_avrent", "a_avrent": "a_avrent", "expense": "op_exp", "tax": "re_tax", "free_months": "free_re", "commission": "comm1"}
 # Coordinates further apart than this (degrees) disagree with history.
 COORD_TOLERANCE = 0.003
 # Size disagreement that drops an entity: both relative and absolute.
@@ -188,7 +188,7 @@ def check_drift(e: DataFrame, latest: DataFrame, period: Period) -> tuple[DataFr
         return F.greatest(months, F.lit(1))
 
     def moved(col: str, m: str) -> Column:
-        return F.abs(F.col(col) - F.col(f"l_{m}")) / F.abs(F.col(f"l_{m}")) / age(m) > MONTHLY_DRIFT
+        return F.try_divide(F.abs(F.col(col) - F.col(f"l_{m}")), F.abs(F.col(f"l_{m}"))) / age(m) > MONTHLY_DRIFT
 
     office_multi = (F.col("letter") != "O") | (F.col("subtype") == "O")
     items = [

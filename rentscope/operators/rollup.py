@@ -312,12 +312,13 @@ def history_totals(history: DataFrame) -> DataFrame:
 
 def check_outdated_listings(feed: DataFrame, totals: DataFrame, avail: DataFrame) -> DataFrame:
     """Listings older than the entity's newest history survey when that survey
-    shows over 10% less space than the feed (or none).
+    shows over 10% less space than the feed (or none). The date that counts is
+    the delivered one (``original_date``), not the one moved into the window.
 
     ``avail``: (letter, entity_id, direct, sublet) from the roll-up.
     """
     feed_total = avail.select(*ENTITY, (F.coalesce("direct", F.lit(0.0)) + F.coalesce("sublet", F.lit(0.0))).alias("_feed"))
     j = feed.filter(F.col("realid").isNotNull()).join(totals, "realid").join(feed_total, ENTITY, "left")
-    older = F.col("survey_date") < F.col("history_date")
+    older = F.col("original_date") < F.col("history_date")
     much_less = (F.col("_feed") - F.col("history_total") > 0.1 * F.col("_feed")) | (F.col("history_total") == 0)
-    return j.filter(F.coalesce(older & much_less, F.lit(False))).select("space_id", "entity_id", "survey_date", "history_date", "history_total")
+    return j.filter(F.coalesce(older & much_less, F.lit(False))).select("space_id", "entity_id", F.col("original_date").alias("survey_date"), "history_date", "history_total")

@@ -57,8 +57,7 @@ def apartment_filters(rows: DataFrame, apt_history: DataFrame, vendor_ids: DataF
     linked = materialize(A.filter_linked_or_new(deduped, apt_history, period))
     market = materialize(A.filter_market_rate(linked.filter(F.col("reason").isNull()).drop("reason"), apt_history, 10**9 if units else 40))
     kept = market.filter(F.col("reason").isNull()).drop("reason")
-    unit_cols = ["units"] if units else UNIT_COLUMNS
-    new_rejects = A.screen_new_apartments(kept, apt_history, unit_cols)
+    new_rejects = A.screen_new_apartments(kept, apt_history, ["units"] if units else ["total_units", *UNIT_COLUMNS], by_unit_type=units)
     kept = kept.join(new_rejects.select("property_id"), "property_id", "left_anti")
     drop_sources = (A.SOURCE_LIVE, "vendor") if units else (A.SOURCE_LIVE,)
     unified = materialize(A.unify_multi_links(kept, drop_sources))
@@ -101,9 +100,23 @@ def run_apartments(spark: SparkSession, root: str, period: "Period | str" = DEFA
     return ApartmentRun(out, log.unionByName(geo_rejects))
 
 
-def apartment_monthly_update(spark: SparkSession, root: str, period: "Period | str" = DEFAULT_PERIOD) -> DataFrame:
-    """The period's apartment survey rows in apartment-history layout."""
-    return run_apartments(spark, root, period).rows.select(*HISTORY_COLUMNS)
+def _stored(history: DataFrame, run: ApartmentRun, output: str | None, name: str) -> DataFrame:
+    if output is None:
+        return history
+    run.rejects.write.mode("overwrite").parquet(f"{output}/{name}/rejects")
+    history.write.mode("overwrite").parquet(f"{output}/{name}/history")
+    return history.sparkSession.read.parquet(f"{output}/{name}/history")
+
+
+def apartment_monthly_update(spark: SparkSession, root: str, period: "Period | str" = DEFAULT_PERIOD, output: str | None = None) -> DataFrame:
+    """Apartment history with the period's surveys.
+
+    With ``output`` the history and the reject log are also stored there, one
+    folder per period; running a period again replaces both.
+    """
+    run = run_apartments(spark, root, period)
+    full = A.append_to_history(read_table(spark, root, "apt_history"), run.rows.select(*HISTORY_COLUMNS), ["id", "survdate"])
+    return _stored(full, run, output, f"apartments/{Period.parse(period)}")
 
 
 def overlay_structurals(spark: SparkSession, root: str) -> DataFrame:
@@ -153,9 +166,11 @@ def run_unit_mix(spark: SparkSession, root: str, period: "Period | str" = DEFAUL
     return ApartmentRun(out, log.unionByName(geo_rejects))
 
 
-def unit_mix_monthly_update(spark: SparkSession, root: str, period: "Period | str" = DEFAULT_PERIOD) -> DataFrame:
-    """The period's unit-mix rows in unit-history layout."""
-    return run_unit_mix(spark, root, period).rows.select(*UNIT_HISTORY_COLUMNS)
+def unit_mix_monthly_update(spark: SparkSession, root: str, period: "Period | str" = DEFAULT_PERIOD, output: str | None = None) -> DataFrame:
+    """Unit-mix history with the period's unit rows; ``output`` as for the surveys."""
+    run = run_unit_mix(spark, root, period)
+    full = A.append_to_history(read_table(spark, root, "unit_history"), run.rows.select(*UNIT_HISTORY_COLUMNS), ["propertyid", "spacetype", "surveydate"])
+    return _stored(full, run, output, f"unit_mix/{Period.parse(period)}")
 
 
 def survey_unit_reconciliation(spark: SparkSession, root: str, period: "Period | str" = DEFAULT_PERIOD) -> DataFrame:

@@ -235,7 +235,7 @@ nw as (select property_id, spacetype, {'n': n, 'q': q} m from (select *, row_num
 select u.property_id, u.spacetype, u.survey_date, d.r avg_rent, d.v vacant, cast(nw.m.n as bigint) units, nw.m.q sqftavg
 from u left join d on u.property_id is not distinct from d.property_id and u.spacetype is not distinct from d.spacetype
   and u.survey_date is not distinct from d.survey_date
-left join nw on u.property_id = nw.property_id and u.spacetype = nw.spacetype
+left join nw on u.property_id is not distinct from nw.property_id and u.spacetype is not distinct from nw.spacetype
 """
 
 
@@ -262,7 +262,8 @@ RECONCILE_COUNTS_SQL = """
 with h as (select metcode, count(*) hist_rows from apt_history where lower(trim(source)) = 'legacy' group by metcode),
 o as (select metro metcode, count(*) out_rows from apt_surveys where lower(trim(source)) = 'legacy' group by metro),
 j as (select coalesce(h.metcode, o.metcode) metcode, coalesce(hist_rows, 0) hist_rows, coalesce(out_rows, 0) out_rows
-      from h full outer join o on h.metcode = o.metcode)
+      from h full outer join o on h.metcode = o.metcode
+      where coalesce(h.metcode, o.metcode) is not null)
 select *, case when hist_rows <> 0 then abs(out_rows - hist_rows) / hist_rows end pct,
   coalesce((case when hist_rows <> 0 then abs(out_rows - hist_rows) / hist_rows end) > 0.5
     or ((case when hist_rows <> 0 then abs(out_rows - hist_rows) / hist_rows end) > 0.1 and hist_rows > 3000), false) alert

@@ -32,6 +32,8 @@ RETAIL_RANGE_METRICS = {
     "n_avrent": ("1p99p", False),
     "a_avrent": ("1p99p", False),
 }
+# History column that holds a sector's building size.
+HISTORY_SIZE = {"O": "size", "I": "ind_size", "R": "tot_size"}
 
 
 @dataclass
@@ -52,7 +54,7 @@ def sector_ranges(history: DataFrame, approx: bool = False) -> DataFrame:
     out = None
     for letter in ("O", "I", "R"):
         rows = H.sentinel_to_null(H.sector_rows(history, letter))
-        rows = rows.withColumn("type2", blank_to_null("type2", ("", "--")))
+        rows = rows.withColumns({"type2": blank_to_null("type2", ("", "--")), "size": F.col(HISTORY_SIZE[letter])})
         metrics = RETAIL_RANGE_METRICS if letter == "R" else H.RANGE_METRICS
         r = H.learn_ranges(rows, letter, metrics=metrics, approx=approx, with_fallback=True).withColumn("letter", F.lit(letter))
         out = r if out is None else out.unionByName(r)
@@ -61,7 +63,7 @@ def sector_ranges(history: DataFrame, approx: bool = False) -> DataFrame:
 
 def normalize_spaces(rows: DataFrame, period: Period) -> DataFrame:
     """Survey window, text codes, availability, rents, expenses and terms of each space."""
-    df = C.apply_survey_window(rows, period)
+    df = C.strip_stale_terms(C.apply_survey_window(rows, period), period)
     df = C.standardize_listing_text(df)
     df = C.effective_availability(df, period)
     df = C.normalize_asking_rates(df)

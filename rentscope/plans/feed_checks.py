@@ -79,8 +79,8 @@ from (select space_id, property_id, case when regexp_replace(lower(trim(space_ty
 
 def null_double_sublets(spark: SparkSession, root: str) -> DataFrame:
     """Availability per listing, nulled for properties double-counting sublets."""
-    rows = _listings(spark, root).filter(F.col("property_id").isNotNull())
-    out = E.null_double_sublets(rows, L.latest_per_property(rows))
+    rows = _listings(spark, root)
+    out = E.null_double_sublets(rows, L.latest_per_property(rows.filter(F.col("property_id").isNotNull())))
     return out.select("space_id", "property_id", "available", "flagged")
 
 
@@ -89,8 +89,8 @@ with {_LATEST_SQL},
 f as (select property_id, count_if(is_sublease) s, count_if(not is_sublease) d, sum(available_size) tot
       from l where property_id is not null group by property_id),
 b as (select property_id, coalesce(s > 0 and d > 0 and tot > lp.size, false) flagged from f join lp using (property_id))
-select l.space_id, l.property_id, case when flagged then null else l.available_size end available, flagged
-from l join b using (property_id)
+select l.space_id, l.property_id, case when flagged then null else l.available_size end available, coalesce(flagged, false) flagged
+from l left join b on l.property_id = b.property_id
 """
 
 

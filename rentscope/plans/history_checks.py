@@ -162,14 +162,18 @@ select distinct * from (
 
 def check_constant_structurals(spark: SparkSession, root: str) -> DataFrame:
     """History ids with more than one value of a structural column."""
-    rows = H.sentinel_to_null(_history(spark, root))
+    return _varying_structurals(_history(spark, root))
+
+
+def _varying_structurals(history: DataFrame) -> DataFrame:
+    rows = H.sentinel_to_null(history)
     rows = rows.withColumns({c: F.trim(c) for c in H.STRUCTURAL_COLUMNS if dict(rows.dtypes)[c] == "string"})
     return H.check_constant(rows, "realid", H.STRUCTURAL_COLUMNS)
 
 
-def assert_constant_structurals(spark: SparkSession, root: str) -> None:
+def assert_constant_structurals(history: DataFrame) -> None:
     """Stop the commercial job when a structural column varies within an id."""
-    if not check_constant_structurals(spark, root).isEmpty():
+    if not _varying_structurals(history).isEmpty():
         raise StopCondition("structural history values vary within an id")
 
 

@@ -17,7 +17,7 @@ from rentscope.plans.feed_linkage import _month_rows, link_properties
 from rentscope.settings import DEFAULT_PERIOD, Period, sector
 from rentscope.sources import store
 from rentscope.sources.feed import ingest_feed
-from rentscope.sources.tables import read_table
+from rentscope.sources.tables import materialize, read_table
 
 
 def diff_periods(spark: SparkSession, root: str, period: "Period | str" = DEFAULT_PERIOD) -> DataFrame:
@@ -149,16 +149,20 @@ def apply_survivorship(spark: SparkSession, root: str, period: "Period | str" =
     return out.select("side", "entity_id", "survdate", "propname", "size", "year", "metcode", "subid")
 
 
-def merge_history(spark: SparkSession, root: str, sector_letter: str = "O", period: "Period | str" = DEFAULT_PERIOD) -> DataFrame:
-    """Full history of a sector: history, harmonised earlier snapshots and the
-    current period, each aligned with survivorship and appended."""
-    p = Period.parse(period)
-    letter = sector(sector_letter).letter
-    snaps = M.harmonize_snapshots(read_table(spark, root, "snapshots").filter(F.col("sector") == letter))
-    hist = H.sentinel_to_null(H.sector_rows(read_table(spark, root, "survey_history"), letter))
+MERGED_COLUMNS = ["entity_id", "survdate", "propname", "size", "year", "metcode", "subid", "avail", "avrent"]
+
+
+def merge_sector(history: DataFrame, snapshots: DataFrame, letter: str, period: Period) -> DataFrame:
+    """Full history of a sector as of a period: its survey history, the harmonised
+    snapshots of earlier periods, and the period's own snapshot.
+
+    Both kinds of snapshots are aligned with everything before them by
+    survivorship, and the rows that they rewrite stay rewritten. Snapshots of
+    later periods take no part, so an old month can be run again. ``origin``
+    tells where a row came from.
+    """
     size_col = {"O": "size", "I": "ind_size", "R": "tot_size"}[letter]
-    cols = ["entity_id", "survdate", "propname", "size", "year", "metcode", "subid", "avail", "avrent"]
-    h = hist.select(
+    rows = H.sentinel_to_null(H.sector_rows(history, letter)).select(
         F.expr("substring(trim(realid), 2)").alias("entity_id"),
         "survdate",
         "propname",
@@ -167,21 +171,22 @@ def merge_history(spark: SparkSession, root: str, sector_letter: str = "O", peri
         F.trim("metcode").alias("metcode"),
         "subid",
         "avail",
-        F.col("avrent") if letter != "R" else F.col("n_avrent").alias("avrent"),
-    )
-    s = snaps.select(*[F.col(c).cast("double") if c in ("subid",) else F.col(c) for c in cols], "period")
-    earlier = s.filter(F.col("period") < F.lit(p.first_day)).drop("period")
-    current = s.filter(F.col("period") == F.lit(p.first_day)).drop("period")
-    earlier_new, h_aligned = M.apply_survivorship(earlier, h)
-    current_new, _ = M.apply_survivorship(current, h_aligned.unionByName(earlier_new))
-    untouched = h.join(h_aligned.select("entity_id").distinct(), "entity_id", "left_anti")
-    return (
-        untouched.withColumn("origin", F.lit("history"))
-        .unionByName(h_aligned.withColumn("origin", F.lit("history")))
-        .unionByName(earlier_new.withColumn("origin", F.lit("snapshot")))
-        .unionByName(current_new.withColumn("origin", F.lit("current")))
-        .withColumn("realid", F.concat(F.lit(letter), F.col("entity_id")))
+        F.col("n_avrent" if letter == "R" else "avrent").alias("avrent"),
+        F.lit("history").alias("origin"),
     )
+    known = snapshots.filter((F.col("sector") == letter) & (F.col("period") <= F.lit(period.first_day)))
+    known = M.harmonize_snapshots(known).withColumn("subid", F.col("subid").cast("double"))
+    now = F.col("period") == F.lit(period.first_day)
+    for part, origin in ((known.filter(~now), "snapshot"), (known.filter(now), "current")):
+        new, rewritten = M.apply_survivorship(part.select(*MERGED_COLUMNS).withColumn("origin", F.lit(origin)), rows)
+        rows = materialize(rows.join(part.select("entity_id").distinct(), "entity_id", "left_anti").unionByName(rewritten).unionByName(new))
+    return rows.withColumn("realid", F.concat(F.lit(letter), F.col("entity_id")))
+
+
+def merge_history(spark: SparkSession, root: str, sector_letter: str = "O", period: "Period | str" = DEFAULT_PERIOD) -> DataFrame:
+    """Full history of a sector: history, harmonised earlier snapshots and the
+    current period, each aligned with survivorship and appended."""
+    return merge_sector(read_table(spark, root, "survey_history"), read_table(spark, root, "snapshots"), sector(sector_letter).letter, Period.parse(period))
 
 
 def snapshot_store_write(spark: SparkSession, root: str, sector_letter: str = "O", period: "Period | str" = DEFAULT_PERIOD, store_dir: str | None = None) -> DataFrame:
@@ -231,7 +236,7 @@ FEED_SCHEMA_VALIDATION_SQL = (
 
 def assert_can_write(checks: DataFrame) -> None:
     """Stop before any write when a stop condition failed."""
-    failed = checks.limit(20).collect()
+    failed = checks.collect()
     if failed:
         raise StopCondition("stop conditions failed: " + ", ".join(f"{r['check']}:{r['column']}" for r in failed))
 
@@ -259,7 +264,7 @@ def suppress_known_buildings(spark: SparkSession, root: str) -> DataFrame:
 def _construction(spark: SparkSession, root: str, letter: str, p: Period) -> DataFrame:
     master = read_table(spark, root, "properties")
     known = M.suppress_known_buildings(master, read_table(spark, root, "survey_history"))
-    present = read_table(spark, root, "snapshots").filter(F.col("sector") == letter).select("property_id").distinct()
+    present = read_table(spark, root, "snapshots").filter((F.col("sector") == letter) & (F.col("period") < F.lit(p.first_day))).select("property_id").distinct()
     return M.select_new_construction(master, known, present, read_table(spark, root, "geo"), letter, p)
 
 

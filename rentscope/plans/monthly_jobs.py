@@ -22,7 +22,8 @@ from rentscope.operators import rollup as R
 from rentscope.operators import sizing as Z
 from rentscope.plans.entity_rollup import EntityFeed, entity_feed
 from rentscope.plans.feed_linkage import retail_split
-from rentscope.plans.history_maintenance import assert_can_write
+from rentscope.plans.history_checks import assert_constant_structurals
+from rentscope.plans.history_maintenance import assert_can_write, merge_sector
 from rentscope.settings import DEFAULT_PERIOD, SECTORS, Period
 from rentscope.sources import store
 from rentscope.sources.tables import materialize, read_table
@@ -115,7 +116,7 @@ def entity_rows(ef: EntityFeed, spaces: DataFrame) -> tuple[DataFrame, DataFrame
     costs = R.rollup_expenses(spaces)
     basis = R.vote_rent_basis(spaces, lease)
     collapsed = R.collapse_to_entity(spaces, avail)
-    dates = spaces.groupBy(*ENTITY).agg(F.max("survey_date").alias("survdate"), F.first("subtype", ignorenulls=True).alias("subtype"), F.first("metcode", ignorenulls=True).alias("metcode"), F.first("subid", ignorenulls=True).alias("subid"))
+    dates = spaces.groupBy(*ENTITY).agg(F.max("survey_date").alias("survdate"), F.min("subtype").alias("subtype"), F.min("metcode").alias("metcode"), F.min("subid").alias("subid"))
     entity_size = props.groupBy(*ENTITY).agg(F.sum("size").alias("_sum_size"), F.count(F.lit(1)).alias("_n_props"))
     m2o_size = m2o.filter("keep").select(*ENTITY, "entity_size").distinct()
     split = retail_split(lp).join(lp.keys.select("property_id", "entity_id"), "property_id").join(props.select("property_id"), "property_id", "left_semi")
@@ -182,10 +183,15 @@ def run_commercial(spark: SparkSession, root: str, period: "Period | str" = DEFA
 
 
 def write_commercial(run: CommercialRun, out_root: str) -> None:
-    """Store the run: snapshot partitions, history export per sector and metro,
-    findings and rejects. Nothing is written when a stop condition fails."""
+    """Store the run: snapshot partitions, the full merged history per sector,
+    history export per sector and metro, findings and rejects.
+
+    Nothing is written when a stop condition fails. Everything is derived from
+    the delivered history and the stored snapshots up to the run's period, so
+    writing a month again leaves the same files' contents."""
     spark = run.entities.sparkSession
     listings = run.feed.spaces
+    assert_constant_structurals(run.feed.linked.history)
     for letter in SECTORS:
         assert_can_write(store.stop_conditions(listings, run.feed.linked.history, letter))
     snap = run.entities.select(
@@ -204,7 +210,10 @@ def write_commercial(run: CommercialRun, out_root: str) -> None:
         F.col("ask_rent").alias("avrent"),
     )
     store.write_snapshot(snap, f"{out_root}/snapshots")
+    snapshots = store.read_snapshots(spark, f"{out_root}/snapshots")
     for letter in SECTORS:
+        merged = merge_sector(run.feed.linked.history, snapshots, letter, run.period)
+        merged.write.mode("overwrite").parquet(f"{out_root}/merged_history/{letter}/{run.period}")
         rows = run.entities.filter(F.col("letter") == letter)
         Q.to_history_layout(rows, letter, run.period).write.mode("overwrite").parquet(f"{out_root}/history_layout/{letter}/{run.period}")
         export_src = rows.select(
@@ -218,7 +227,6 @@ def write_commercial(run: CommercialRun, out_root: str) -> None:
         store.write_by_metro(export, f"{out_root}/history/{letter}/{run.period}")
     run.findings.write.mode("overwrite").parquet(f"{out_root}/findings/{run.period}")
     run.rejects.write.mode("overwrite").parquet(f"{out_root}/rejects/{run.period}")
-    spark.catalog.clearCache()
 
 
 COMMERCIAL_COLUMNS = [

@@ -14,6 +14,7 @@ from rentscope.operators import apartments as A
 from rentscope.operators import history as H
 from rentscope.operators import linkage as L
 from rentscope.operators import maintenance as M
+from rentscope.operators.common import first_per_key
 from rentscope.plans.monthly_jobs import CommercialRun, run_commercial
 from rentscope.settings import DEFAULT_PERIOD, Period
 from rentscope.sources.tables import month_feed, read_table
@@ -233,7 +234,7 @@ def enrich_findings(spark: SparkSession, root: str, period: "Period | str" = DEF
         "history_address", "history_metcode", "size_method",
         F.coalesce(rent_rules & F.col("ask_rent").isNull(), F.lit(False)).alias("no_rent_left"),
     )
-    return out.dropDuplicates(["letter", "property_id", "rule"])
+    return first_per_key(out, ["letter", "property_id", "rule"], ["entity_id", "value"])
 
 
 def enrich_rejects(spark: SparkSession, root: str, period: "Period | str" = DEFAULT_PERIOD) -> DataFrame:
@@ -246,7 +247,7 @@ def enrich_rejects(spark: SparkSession, root: str, period: "Period | str" = DEFA
     known = M.suppress_known_buildings(master, lp.history)
     readmitted = None
     for letter in ("O", "I", "R"):
-        present = read_table(spark, root, "snapshots").filter(F.col("sector") == letter).select("property_id").distinct()
+        present = read_table(spark, root, "snapshots").filter((F.col("sector") == letter) & (F.col("period") < F.lit(p.first_day))).select("property_id").distinct()
         part = M.select_new_construction(master, known, present, read_table(spark, root, "geo"), letter, p).filter(F.col("reason").isNull()).select("property_id")
         readmitted = part if readmitted is None else readmitted.unionByName(part)
     ctx = lp.props.select("property_id", "name", "address", "city", "state", "metro").join(lp.links.select("property_id", "realid"), "property_id", "left")

@@ -83,11 +83,10 @@ def write_feed(feed: DataFrame, root: str, period: Period) -> None:
     Dynamic partition overwrite replaces only the month being written, so a
     rerun of one month leaves the others untouched.
     """
-    spark = feed.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     (
         feed.withColumn("month", F.lit(str(period)))
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")
         .parquet(root)
     )

@@ -26,10 +26,13 @@ def read_feed_csv(spark: SparkSession, path: str, schema: str = LISTINGS_DDL) ->
     return spark.read.option("header", True).option("nullValue", "").option("emptyValue", "").schema(schema).csv(path)
 
 
-def read_warehouse_table(spark: SparkSession, table: str, url: str | None = None, properties: dict | None = None) -> DataFrame:
+def read_warehouse_table(spark: SparkSession, table: str, url: str | None = None, properties: dict | None = None, predicates: list[str] | None = None) -> DataFrame:
     """A warehouse table: over JDBC when ``url`` is given, else from the catalog.
-    Decimal columns become double."""
-    df = spark.read.jdbc(url, table, properties=properties or {}) if url else spark.table(table)
+
+    ``predicates`` are conditions that split a large table; each is read by a task
+    of its own, and together they must cover every row once. Decimal columns
+    become double."""
+    df = spark.read.jdbc(url, table, predicates=predicates, properties=properties or {}) if url else spark.table(table)
     casts = {f.name: F.col(f.name).cast("double") for f in df.schema.fields if isinstance(f.dataType, DecimalType)}
     return df.withColumns(casts) if casts else df
 

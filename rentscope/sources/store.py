@@ -17,7 +17,7 @@ from rentscope.contracts import REQUIRED_HISTORY_COLUMNS
 from rentscope.functions.text import lower_trim
 from rentscope.operators import history as H
 from rentscope.settings import SECTORS, Period
-from rentscope.sources.tables import shared_folder
+from rentscope.sources.tables import materialize, shared_folder
 
 SNAPSHOT_PARTITIONS = ("sector", "period")
 
@@ -46,17 +46,31 @@ def write_snapshot(rows: DataFrame, store: str) -> None:
     staging = f"{store.rstrip('/')}/_staging/{uuid.uuid4().hex}"
     rows.write.mode("error").parquet(staging)
     staged = spark.read.parquet(staging)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         # No repartition by (sector, period): a month is written by all tasks in
         # parallel instead of by one task per partition value.
-        staged.write.mode("overwrite").partitionBy(*SNAPSHOT_PARTITIONS).parquet(store)
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*SNAPSHOT_PARTITIONS).parquet(store)
     finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
         _delete(spark, staging)
 
 
+def remove_snapshot_rows(spark: SparkSession, store: str, removed: DataFrame) -> None:
+    """Rewrite the partitions of ``store`` that hold rows of ``removed`` without them.
+
+    ``removed`` has the columns sector, period and entity_id. A partition that
+    loses all its rows stays as an empty one, so later reads still find it.
+    """
+    keys = [*SNAPSHOT_PARTITIONS, "entity_id"]
+    rows = spark.read.parquet(store).withColumn("period", F.col("period").cast("date"))
+    affected = rows.join(removed.select(*keys), keys, "left_semi").select(*SNAPSHOT_PARTITIONS).distinct()
+    kept = materialize(rows.join(affected, list(SNAPSHOT_PARTITIONS), "left_semi").join(removed.select(*keys), keys, "left_anti"))
+    emptied = affected.join(kept.select(*SNAPSHOT_PARTITIONS).distinct(), list(SNAPSHOT_PARTITIONS), "left_anti").collect()
+    write_snapshot(kept, store)
+    for part in emptied:
+        none = kept.limit(0).drop(*SNAPSHOT_PARTITIONS)
+        none.write.mode("overwrite").parquet(f"{store.rstrip('/')}/sector={part['sector']}/period={part['period']}")
+
+
 def read_snapshots(spark: SparkSession, store: str, before: Period | None = None) -> DataFrame:
     """Stored snapshot rows; with ``before`` only periods earlier than it, so
     rerunning an old month never sees later months."""
@@ -89,7 +103,7 @@ def export_layout(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def write_by_metro(export: DataFrame, path: str) -> None:
     """One folder per metro; a rerun overwrites the previous export."""
-    export.write.mode("overwrite").partitionBy("metcode").option("header", True).csv(path)
+    export.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("metcode").option("header", True).csv(path)
 
 
 def stop_conditions(listings: DataFrame, history: DataFrame, letter: str) -> DataFrame:

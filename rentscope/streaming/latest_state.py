@@ -61,12 +61,9 @@ class LatestStateSink:
         # Stage the merged buckets first: the overwrite must not read the files it replaces.
         staging = f"{self.path.rstrip('/')}_staging/{batch_id}-{uuid.uuid4().hex}"
         merged.write.mode("overwrite").parquet(staging)
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
-            spark.read.parquet(staging).write.mode("overwrite").partitionBy("bucket").parquet(self.path)
+            spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path)
         finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
             jvm = spark.sparkContext._jvm
             p = jvm.org.apache.hadoop.fs.Path(staging)
             p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
