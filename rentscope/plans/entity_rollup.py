@@ -85,13 +85,15 @@ def entity_feed(spark: SparkSession, root: str, period: "Period | str" = DEFAULT
         F.col("anchor").alias("property_anchor"),
         F.coalesce((F.col("park_anchor_size") > 0) & (F.col("park_nonanchor_size") > 0), F.lit(False)).alias("_split"),
     )
-    keyed = (
-        rows.join(lp.keys.select("property_id", "realid", "entity_id", "linked"), "property_id")
+    # What is known of each property meets the wide feed in a single join.
+    properties = materialize(
+        lp.keys.select("property_id", "realid", "entity_id", "linked")
         .join(lp.props.select("property_id", "letter"), "property_id")
         .join(geo, "property_id", "left")
         .join(subtypes, ["letter", "entity_id"], "left")
         .join(anchors, "property_id", "left")
     )
+    keyed = rows.join(properties, "property_id")
     spaces = normalize_spaces(keyed, p)
     own = F.coalesce(F.coalesce(F.col("leased_size"), F.col("available_size")) >= Z.ANCHOR_SPACE_SIZE, F.lit(False))
     spaces = spaces.withColumn(
