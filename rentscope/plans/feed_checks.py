@@ -37,13 +37,6 @@ def competitive_rejects(spark: SparkSession, root: str) -> DataFrame:
     return filter_competitive(spark, root).filter(F.col("reason").isNotNull()).withColumn("stage", F.lit("competitive"))
 
 
-def competitive_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Listings of properties that compete."""
-    rows = _listings(spark, root)
-    kept = filter_competitive(spark, root).filter(F.col("reason").isNull()).select("property_id")
-    return rows.join(kept, "property_id", "left_semi")
-
-
 FILTER_COMPETITIVE_SQL = f"""
 with {_LATEST_SQL},
 f as (select property_id, count(*) n, count_if(coalesce(space_owner_occupied, false)) t, count(space_owner_occupied) k

@@ -58,8 +58,3 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Alias of :func:`materialize` for fan-out points of a job."""
-    return materialize(df)
