@@ -10,6 +10,7 @@ stores them after the stop conditions pass.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,8 @@ class CommercialRun:
     rejects: DataFrame
     findings: DataFrame
     collapsed: DataFrame
+    #: Delivered snapshots, which are merged into history.
+    snapshots: DataFrame | None = None
 
 
 def _rejects(df: DataFrame, stage: str) -> DataFrame:
@@ -179,22 +182,14 @@ def run_commercial(spark: SparkSession, root: str, period: "Period | str" = DEFA
     )
     findings = space_findings.unionByName(_entity_findings(entity_findings))
     all_rejects = rejects.unionByName(m2o_rejects).unionByName(dropped_props)
-    return CommercialRun(ef.period, ef, materialize(checked), all_rejects, findings, collapsed)
+    return CommercialRun(
+        ef.period, ef, materialize(checked), all_rejects, findings, collapsed, read_table(spark, root, "snapshots")
+    )
 
 
-def write_commercial(run: CommercialRun, out_root: str) -> None:
-    """Store the run: snapshot partitions, the full merged history per sector,
-    history export per sector and metro, findings and rejects.
-
-    Nothing is written when a stop condition fails. Everything is derived from
-    the delivered history and the stored snapshots up to the run's period, so
-    writing a month again leaves the same files' contents."""
-    spark = run.entities.sparkSession
-    listings = run.feed.spaces
-    assert_constant_structurals(run.feed.linked.history)
-    for letter in SECTORS:
-        assert_can_write(store.stop_conditions(listings, run.feed.linked.history, letter))
-    snap = run.entities.select(
+def month_snapshot(run: CommercialRun) -> DataFrame:
+    """The month's accepted entities as snapshot rows."""
+    return run.entities.select(
         F.lit(run.period.first_day).alias("period"),
         F.col("letter").alias("sector"),
         "entity_id",
@@ -209,8 +204,31 @@ def write_commercial(run: CommercialRun, out_root: str) -> None:
         "avail",
         F.col("ask_rent").alias("avrent"),
     )
-    store.write_snapshot(snap, f"{out_root}/snapshots")
-    snapshots = store.read_snapshots(spark, f"{out_root}/snapshots")
+
+
+def _earlier(run: CommercialRun) -> DataFrame:
+    return run.snapshots.filter(F.col("period") < F.lit(run.period.first_day))
+
+
+def write_commercial(run: CommercialRun, out_root: str) -> None:
+    """Store the run: snapshot partitions, the full merged history per sector,
+    history export per sector and metro, findings and rejects.
+
+    Nothing is written when a stop condition fails. Delivered snapshots of
+    earlier periods that the store lacks are added to it.
+    Everything is derived from the delivered history and the stored snapshots
+    up to the run's period, so writing a month again leaves the same files'
+    contents."""
+    spark = run.entities.sparkSession
+    listings = run.feed.spaces
+    assert_constant_structurals(run.feed.linked.history)
+    for letter in SECTORS:
+        assert_can_write(store.stop_conditions(listings, run.feed.linked.history, letter))
+    target = f"{out_root}/snapshots"
+    store.write_snapshot(month_snapshot(run), target)
+    stored = store.read_snapshots(spark, target).select("sector", "period").distinct()
+    store.write_snapshot(_earlier(run).join(stored, ["sector", "period"], "left_anti"), target)
+    snapshots = store.read_snapshots(spark, target)
     for letter in SECTORS:
         merged = merge_sector(run.feed.linked.history, snapshots, letter, run.period)
         merged.write.mode("overwrite").parquet(f"{out_root}/merged_history/{letter}/{run.period}")
@@ -235,15 +253,26 @@ COMMERCIAL_COLUMNS = [
 ]
 
 
+def commercial_entities(spark: SparkSession, root: str, period: "Period | str" = DEFAULT_PERIOD) -> DataFrame:
+    """Accepted entity rows of the month for office, industrial and retail."""
+    run = run_commercial(spark, root, period)
+    return run.entities.withColumn("sector", F.col("letter")).select(*COMMERCIAL_COLUMNS)
+
+
 def commercial_monthly_update(spark: SparkSession, root: str, period: "Period | str" = DEFAULT_PERIOD, output: str | None = None) -> DataFrame:
-    """Accepted entity rows of the month for office, industrial and retail.
+    """Full survey history of office, industrial and retail with the month merged into it.
 
-    With ``output`` the run is also stored there (see ``write_commercial``).
+    With ``output`` the run is also stored there (see ``write_commercial``), and
+    the history comes from the snapshots stored there.
     """
     run = run_commercial(spark, root, period)
     if output:
         write_commercial(run, output)
-    return run.entities.withColumn("sector", F.col("letter")).select(*COMMERCIAL_COLUMNS)
+        merged = {letter: spark.read.parquet(f"{output}/merged_history/{letter}/{run.period}") for letter in SECTORS}
+    else:
+        snapshots = materialize(_earlier(run).unionByName(month_snapshot(run)))
+        merged = {letter: merge_sector(run.feed.linked.history, snapshots, letter, run.period) for letter in SECTORS}
+    return reduce(DataFrame.unionByName, [rows.withColumn("sector", F.lit(letter)) for letter, rows in merged.items()])
 
 
 def history_layout_projection(spark: SparkSession, root: str, sector_letter: str = "O", period: "Period | str" = DEFAULT_PERIOD) -> DataFrame:

@@ -37,7 +37,17 @@ def test_month_can_be_written_again(spark, tables, tmp_path):
     assert {letter: _stored(spark, tmp_path, letter) for letter in "OIR"} == first
     delivered = H.sector_rows(spark.read.parquet(f"{tables}/survey_history.parquet"), "O").count()
     accepted = run.entities.filter("letter = 'O'").count()
-    assert len(first["O"]) == delivered + accepted and accepted > 0
+    snapshots = spark.read.parquet(f"{tables}/snapshots.parquet")
+    earlier = snapshots.filter("sector = 'O' and period < date '2022-07-01'").count()
+    assert len(first["O"]) == delivered + earlier + accepted and accepted > 0
+
+
+def test_update_returns_the_whole_history(spark, tables, tmp_path):
+    found = mj.commercial_monthly_update(spark, tables, "2022-07")
+    counts = {(r.sector, r.origin): r["count"] for r in found.groupBy("sector", "origin").count().collect()}
+    history = spark.read.parquet(f"{tables}/survey_history.parquet")
+    assert all(counts[letter, "history"] == H.sector_rows(history, letter).count() for letter in "OIR")
+    assert all(counts[letter, "snapshot"] > 0 for letter in "OIR") and counts["O", "current"] > 0
 
 
 def test_varying_history_stops_before_anything_is_written(spark, small, tmp_path):
