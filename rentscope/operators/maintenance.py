@@ -148,6 +148,18 @@ def revalidate_snapshots(snapshots: DataFrame, master: DataFrame, period: Period
     )
 
 
+def ineligible_rows(snapshots: DataFrame, master: DataFrame, period: Period) -> DataFrame:
+    """Past net-new rows of every entity that fails :func:`revalidate_snapshots`, as (sector, period, entity_id)."""
+    past = snapshots.filter(~F.col("linked") & (F.col("period") < F.lit(period.first_day)))
+    failed = revalidate_snapshots(snapshots, master, period).select("sector", "entity_id")
+    return past.join(failed, ["sector", "entity_id"], "left_semi").select("sector", "period", "entity_id").distinct()
+
+
+def eligible_snapshots(snapshots: DataFrame, master: DataFrame, period: Period) -> DataFrame:
+    """The snapshots without :func:`ineligible_rows`."""
+    return snapshots.join(ineligible_rows(snapshots, master, period), ["sector", "period", "entity_id"], "left_anti")
+
+
 def harmonize_snapshots(snapshots: DataFrame, columns: Sequence[str] = SNAPSHOT_STRUCTURALS) -> DataFrame:
     """Make structural columns constant per (sector, entity_id).
 

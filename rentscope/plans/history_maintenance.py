@@ -185,8 +185,11 @@ def merge_sector(history: DataFrame, snapshots: DataFrame, letter: str, period:
 
 def merge_history(spark: SparkSession, root: str, sector_letter: str = "O", period: "Period | str" = DEFAULT_PERIOD) -> DataFrame:
     """Full history of a sector: history, harmonised earlier snapshots and the
-    current period, each aligned with survivorship and appended."""
-    return merge_sector(read_table(spark, root, "survey_history"), read_table(spark, root, "snapshots"), sector(sector_letter).letter, Period.parse(period))
+    current period, each aligned with survivorship and appended. Net-new
+    entities that the property master no longer admits are left out."""
+    p = Period.parse(period)
+    snapshots = M.eligible_snapshots(read_table(spark, root, "snapshots"), read_table(spark, root, "properties"), p)
+    return merge_sector(read_table(spark, root, "survey_history"), snapshots, sector(sector_letter).letter, p)
 
 
 def snapshot_store_write(spark: SparkSession, root: str, sector_letter: str = "O", period: "Period | str" = DEFAULT_PERIOD, store_dir: str | None = None) -> DataFrame:

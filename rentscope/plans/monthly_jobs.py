@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from rentscope.operators import eligibility as E
 from rentscope.operators import history as H
 from rentscope.operators import linkage as L
+from rentscope.operators import maintenance as M
 from rentscope.operators import quality as Q
 from rentscope.operators import rollup as R
 from rentscope.operators import sizing as Z
@@ -42,8 +43,9 @@ class CommercialRun:
     rejects: DataFrame
     findings: DataFrame
     collapsed: DataFrame
-    #: Delivered snapshots, which are merged into history.
+    #: Delivered snapshots and property master; what is merged into history needs them.
     snapshots: DataFrame | None = None
+    master: DataFrame | None = None
 
 
 def _rejects(df: DataFrame, stage: str) -> DataFrame:
@@ -183,7 +185,7 @@ def run_commercial(spark: SparkSession, root: str, period: "Period | str" = DEFA
     findings = space_findings.unionByName(_entity_findings(entity_findings))
     all_rejects = rejects.unionByName(m2o_rejects).unionByName(dropped_props)
     return CommercialRun(
-        ef.period, ef, materialize(checked), all_rejects, findings, collapsed, read_table(spark, root, "snapshots")
+        ef.period, ef, materialize(checked), all_rejects, findings, collapsed, read_table(spark, root, "snapshots"), read_table(spark, root, "properties")
     )
 
 
@@ -215,7 +217,8 @@ def write_commercial(run: CommercialRun, out_root: str) -> None:
     history export per sector and metro, findings and rejects.
 
     Nothing is written when a stop condition fails. Delivered snapshots of
-    earlier periods that the store lacks are added to it.
+    earlier periods that the store lacks are added to it, and past net-new
+    entities that the property master no longer admits are removed from it.
     Everything is derived from the delivered history and the stored snapshots
     up to the run's period, so writing a month again leaves the same files'
     contents."""
@@ -228,6 +231,7 @@ def write_commercial(run: CommercialRun, out_root: str) -> None:
     store.write_snapshot(month_snapshot(run), target)
     stored = store.read_snapshots(spark, target).select("sector", "period").distinct()
     store.write_snapshot(_earlier(run).join(stored, ["sector", "period"], "left_anti"), target)
+    store.remove_snapshot_rows(spark, target, M.ineligible_rows(store.read_snapshots(spark, target), run.master, run.period))
     snapshots = store.read_snapshots(spark, target)
     for letter in SECTORS:
         merged = merge_sector(run.feed.linked.history, snapshots, letter, run.period)
@@ -270,7 +274,7 @@ def commercial_monthly_update(spark: SparkSession, root: str, period: "Period |
         write_commercial(run, output)
         merged = {letter: spark.read.parquet(f"{output}/merged_history/{letter}/{run.period}") for letter in SECTORS}
     else:
-        snapshots = materialize(_earlier(run).unionByName(month_snapshot(run)))
+        snapshots = materialize(M.eligible_snapshots(_earlier(run).unionByName(month_snapshot(run)), run.master, run.period))
         merged = {letter: merge_sector(run.feed.linked.history, snapshots, letter, run.period) for letter in SECTORS}
     return reduce(DataFrame.unionByName, [rows.withColumn("sector", F.lit(letter)) for letter, rows in merged.items()])
 

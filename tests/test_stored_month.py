@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from rentscope.contracts import StopCondition
 from rentscope.operators import history as H
+from rentscope.operators import maintenance as M
 from rentscope.plans import monthly_jobs as mj
+from rentscope.settings import Period
 
 
 @pytest.fixture(scope="module")
@@ -38,8 +40,13 @@ def test_month_can_be_written_again(spark, tables, tmp_path):
     delivered = H.sector_rows(spark.read.parquet(f"{tables}/survey_history.parquet"), "O").count()
     accepted = run.entities.filter("letter = 'O'").count()
     snapshots = spark.read.parquet(f"{tables}/snapshots.parquet")
-    earlier = snapshots.filter("sector = 'O' and period < date '2022-07-01'").count()
-    assert len(first["O"]) == delivered + earlier + accepted and accepted > 0
+    earlier = snapshots.filter("period < date '2022-07-01'")
+    failed = {(r.sector, r.entity_id) for r in M.revalidate_snapshots(snapshots, spark.read.parquet(f"{tables}/properties.parquet"), Period.parse("2022-07")).collect()}
+    past = [r for r in earlier.collect() if r.linked or (r.sector, r.entity_id) not in failed]
+    assert len(first["O"]) == delivered + sum(r.sector == "O" for r in past) + accepted and accepted > 0
+    assert failed and len(past) < earlier.count()
+    stored = spark.read.parquet(f"{tmp_path}/snapshots").filter("period < date '2022-07-01'").collect()
+    assert sorted((r.sector, str(r.period), r.entity_id) for r in stored) == sorted((r.sector, str(r.period), r.entity_id) for r in past)
 
 
 def test_update_returns_the_whole_history(spark, tables, tmp_path):
