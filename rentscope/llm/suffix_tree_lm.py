@@ -1,36 +1,34 @@
 """Scores texts with a probabilistic suffix tree over words.
 
 The chance of each word depends on the longest run of words before it that the tree
-keeps as a context. A context is kept if enough of the corpus runs through it and if
-what follows it differs from what follows the next shorter one. Words that rarely or
-never follow a context share what is left of its chances, in proportion to their
-chances after the shorter context and finally to their smoothed frequency.
-
-Words above a fixed share of all tokens, contexts and what follows them are bounded
-in number by these shares, so they are looked up where the documents are. Rare words
-need only their frequency, which is joined.
+keeps as a context. A context of one or two words is kept if words follow it repeatedly, if
+these differ from what follows the next shorter one, and if that one is kept. Words
+that rarely or never follow a context share what is left of its chances, in proportion
+to their chances after the shorter context and finally to their smoothed frequency.
+
+The tree grows with the corpus, so it is a Spark table, made one context length after
+another. Tasks hold only parts of bounded size: the most frequent words and entries,
+which save joins, and bit filters, which tell most of what the tables lack.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentscope.llm.words import NON_SPACE, Words, find_words, running_sums, slices, span_hashes, texts_of
+from rentscope.llm.words import NON_SPACE, Words, find_words, mix, running_sums, slices, span_hashes, texts_of
 from rentscope.sources.tables import materialize
 
-#: Shares of all tokens from which on a word is looked up in the tasks, can be a context, and can be part of a longer one.
+#: Share of all tokens from which on a word's frequency is looked up in the tasks; others are joined.
 FREQUENT_SHARE = 1e-6
-CONTEXT_SHARE = 1e-4
-LONG_CONTEXT_SHARE = 1e-3
-#: Share of all tokens that a word behind a context needs to have a chance of its own there.
-FOLLOWING_SHARE = 5e-7
-#: Times that it must do so at least; fewer say little about other texts.
+#: Entries of the tree that are looked up in the tasks; others are joined.
+LOOKED_UP = 1 << 21
+#: Times that a word must follow a context to have a chance of its own there; fewer say little about other texts.
 MIN_FOLLOWING = 5
 #: Divergence (natural logarithm) from the next shorter context that a context must show.
 MIN_DIVERGENCE = 0.01
@@ -41,6 +39,11 @@ DISCOUNT = 1.0
 #: Stands for the end of a text; UTF-8 never uses this byte.
 LAST_WORD = bytes([0xFD])
 _COUNT_BYTES = 8_000_000
+#: Tokens of the corpus for each group in which runs are counted.
+_GROUP_TOKENS = 1_000_000
+#: Words of 64 bits that a filter has at most.
+_SLOTS = 1 << 20
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 class CommonWords:
@@ -52,103 +55,155 @@ class CommonWords:
         self.hashes, self.counts = hashes[order], counts[order]
         self.chances = (self.counts + 0.5) / (tokens + 0.5 * (distinct + 1))
         self.last = int(np.flatnonzero(self.hashes == _hashes(pa.array([LAST_WORD])))[0])
-        #: Number of each word as a context, from 1, and as part of a longer one; 0 for others.
-        ranks = lambda share: np.where(self.counts >= share * tokens, np.cumsum(self.counts >= share * tokens), 0)
-        self.context, self.part = ranks(CONTEXT_SHARE), np.where(self.counts >= LONG_CONTEXT_SHARE * tokens, ranks(CONTEXT_SHARE), 0)
-        self.n_contexts = int(self.context.max()) + 1
 
-    def tokens(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Every word and text end: its number (or -1), its contexts of one and two words (or 0), and its text."""
+    def numbers(self, words: Words) -> np.ndarray:
+        """The number of every word and text end, or -1."""
         at = np.minimum(np.searchsorted(self.hashes, words.hashes), len(self.hashes) - 1)
         number = np.full(len(at) + len(words.first) - 1, self.last)
         number[np.arange(len(at)) + words.text] = np.where(self.hashes[at] == words.hashes, at, -1)
-        text = np.repeat(np.arange(len(words.first) - 1), words.counts() + 1)
-        after = lambda kind, back: np.concatenate([np.zeros(back, np.int64), np.where((number >= 0) & (number != self.last), kind[number], 0)])[: len(number)]
-        one, near, far = after(self.context, 1), after(self.part, 1), after(self.part, 2)
-        starts = words.first[:-1] + np.arange(len(words.first) - 1)
-        one[starts] = 0
-        far[starts[starts + 1 < len(far)] + 1] = 0
-        near[starts] = 0
-        return number, one, np.where((near > 0) & (far > 0), far * self.n_contexts + near, 0), text
+        return number
 
 
-@dataclass
-class SuffixTree:
-    """Chances (log10) of the words that often follow each kept context, and the factor for all others.
+class BitFilter:
+    """Tells which keys a table may have: all that it has, and by chance a few others. Its size is bounded."""
 
-    A context with a word after it is the number ``context * size + word``.
+    def __init__(self, keys: DataFrame) -> None:
+        """``keys`` has the column ``key``."""
+        self.last = min(_SLOTS, 1 << (keys.count() // 4).bit_length()) - 1
+        slot, bit = F.col("key").bitwiseAND(F.lit(self.last)), F.expr("shiftleft(1L, cast(shiftrightunsigned(key, 40) & 63 as int))")
+        table = keys.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits")).toArrow()
+        self.bits = np.zeros(self.last + 1, np.uint64)
+        self.bits[table["slot"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        return (self.bits[keys & np.uint64(self.last)] >> ((keys >> np.uint64(40)) & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _before(runs: np.ndarray) -> np.ndarray:
+    """For each position the run that ends one word earlier."""
+    return np.concatenate([runs[:1], runs[:-1]])
+
+
+def _longer(runs: np.ndarray) -> np.ndarray:
+    """Hashes of the runs with one more word before them: a run is known by its two parts that lack one end."""
+    return mix(_before(runs) * _ODD + runs)
+
+
+def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word and text end, and how many words of its text stand before it."""
+    counts = words.counts() + 1
+    hashes = np.full(counts.sum(), _hashes(pa.array([LAST_WORD]))[0])
+    hashes[np.arange(len(words.hashes)) + words.text] = words.hashes
+    return hashes, np.arange(len(hashes)) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def _read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in slices(batches, size=_COUNT_BYTES):
+        yield _tokens(find_words(texts_of(batch.column("text")), NON_SPACE))
+
+
+def _read_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for row in batch.column("tokens"):
+            hashes = np.frombuffer(row.as_buffer(), np.uint64)
+            at = np.arange(len(hashes))
+            yield hashes, at - np.maximum.accumulate(np.where(hashes == 0, at, -1)) - 1
+
+
+def _repeated(texts: DataFrame, pairs: BitFilter) -> DataFrame:
+    """The tokens that stand in repeated pairs; a zero is wherever others are left out or a pair is not repeated."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hashes, place in _read_texts(batches):
+            joined = (place > 0) & pairs(_longer(hashes))
+            kept = np.flatnonzero(joined | np.append(joined[1:], False))
+            out = np.insert(hashes[kept], np.flatnonzero(~joined[kept]), 0)
+            yield pa.RecordBatch.from_arrays([pa.array([out.tobytes()], pa.binary())], ["tokens"])
+
+    return texts.mapInArrow(run, "tokens binary")
+
+
+def count_runs(source: DataFrame, read: Callable, size: int, wanted: Callable, groups: int) -> DataFrame:
+    """Runs of ``size`` words that occur MIN_FOLLOWING times: ``key``, ``context`` (without the last word), ``shorter`` (without the first) and ``n``."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for runs, place in read(batches):
+            inner = runs
+            for _ in range(size - 2):
+                inner, runs = runs, _longer(runs)
+            at = np.flatnonzero(place >= size - 1)
+            context, shorter = _before(runs)[at], runs[at]
+            chosen = wanted(context, shorter, inner[at])
+            context, shorter = context[chosen], shorter[chosen]
+            key, first, n = np.unique(mix(context * _ODD + shorter), return_index=True, return_counts=True)
+            group = (key >> np.uint64(20)) % np.uint64(groups)
+            order = np.argsort(group, kind="stable")
+            cuts = np.searchsorted(group[order], np.arange(groups + 1, dtype=np.uint64))
+            parts = [(g, order[a:b]) for g, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+            blobs = [pa.array([x[i].tobytes() for _, i in parts], pa.binary()) for x in (context[first], shorter[first], n.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays([pa.array([g for g, _ in parts], pa.int32()), *blobs], ["part", "context", "shorter", "n"])
+
+    def add(table: pa.Table) -> pa.Table:
+        context, shorter, n = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("context", np.uint64), ("shorter", np.uint64), ("n", np.int32)))
+        key, first, of = np.unique(mix(context * _ODD + shorter), return_index=True, return_inverse=True)
+        total = np.bincount(of, n, len(key)).astype(np.int64)
+        often = total >= MIN_FOLLOWING
+        return pa.table({"key": key[often].view(np.int64), "context": context[first][often].view(np.int64), "shorter": shorter[first][often].view(np.int64), "n": total[often]})
+
+    dealt = source.mapInArrow(deal, "part int, context binary, shorter binary, n binary")
+    return dealt.groupBy("part").applyInArrow(add, "key long, context long, shorter long, n long")
+
+
+def add_level(runs: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Keeps the contexts that diverge from the next shorter one, and smooths what follows them.
+
+    ``shorter`` has ``key``, ``n`` and ``chance`` (null behind contexts that are not
+    kept) of all runs with one word less. Returns the same for ``runs``, and the
+    entries of the tree: ``key``, ``value`` and ``n``. An entry for a context, under its
+    inverted key, is the factor (log10) for whatever follows it; one for a run is what
+    its last word has beyond that.
     """
+    known = runs.join(shorter.select(F.col("key").alias("context"), F.col("n").alias("total")), "context").join(
+        shorter.where("chance is not null").select(F.col("key").alias("shorter"), F.pow(F.lit(10.0), "chance").alias("before")), "shorter"
+    )
+    known = known.withColumn("after", (F.col("n") - DISCOUNT + PRIOR * F.col("before")) / (F.col("total") + PRIOR))
+    left = lambda name: F.greatest(1 - F.sum(name), F.lit(1e-9))
+    contexts = known.groupBy("context").agg(F.first("total").alias("total"), left("after").alias("left"), (left("after") / left("before")).alias("rest"), F.sum(F.col("after") * F.log(F.col("after") / F.col("before"))).alias("gain"))
+    contexts = materialize(contexts.where(F.col("gain") + F.col("left") * F.log("rest") >= MIN_DIVERGENCE).select("context", "total", F.log10("rest").alias("rest")))
+    kept = known.drop("total").join(contexts.drop("total"), "context").select("key", F.log10("after").alias("chance"), (F.log10(F.col("after") / F.col("before")) - F.col("rest")).alias("value"))
+    level = materialize(runs.select("key", "n").join(kept, "key", "left"))
+    entries = level.where("chance is not null").select("key", "value", "n").unionByName(contexts.select(F.bitwise_not("context").alias("key"), F.col("rest").alias("value"), F.col("total").alias("n")))
+    return level, entries
 
-    size: int
-    following: np.ndarray
-    chances: np.ndarray
-    contexts: np.ndarray
-    rest: np.ndarray
-
-    def add(self, context: np.ndarray, number: np.ndarray, score: np.ndarray) -> np.ndarray:
-        """Adds what the contexts say to ``score``; returns which words still need the next shorter context."""
-        at = np.minimum(np.searchsorted(self.contexts, context), len(self.contexts) - 1) if len(self.contexts) else np.zeros(len(context), np.int64)
-        kept = self.contexts[at] == context if len(self.contexts) else np.zeros(len(context), bool)
-        own = context * self.size + number
-        there = np.minimum(np.searchsorted(self.following, own), max(0, len(self.following) - 1))
-        found = kept & (number >= 0) & (self.following[there] == own) if len(self.following) else np.zeros(len(context), bool)
-        score[found] += self.chances[there[found]]
-        left = kept & ~found
-        score[left] += self.rest[at[left]]
-        return ~found
-
-
-def grow_tree(context: np.ndarray, number: np.ndarray, counts: np.ndarray, totals: dict[int, int], common: CommonWords) -> SuffixTree:
-    """Keeps the contexts that diverge from the next shorter one, and smooths what follows them."""
-    tree = SuffixTree(len(common.hashes), *(np.zeros(0, t) for t in (np.int64, float, np.int64, float)))
-    for long in (False, True):
-        here = np.flatnonzero((context >= common.n_contexts) == long)
-        here = here[np.lexsort((number[here], context[here]))]
-        contexts, of = np.unique(context[here], return_inverse=True)
-        total = np.array([totals[int(c)] for c in contexts], float)
-        shorter, words = context[here] % common.n_contexts if long else np.zeros(len(here), np.int64), number[here]
-        before = np.zeros(len(here))
-        open_ = tree.add(shorter, words, before)
-        before = 10 ** (before + np.where(open_, np.log10(common.chances[words]), 0))
-        after = (counts[here] - DISCOUNT + PRIOR * before) / (total[of] + PRIOR)
-        left = [np.maximum(1 - np.bincount(of, x, len(contexts)), 1e-9) for x in (after, before)]
-        rest = left[0] / left[1]
-        divergence = np.bincount(of, after * np.log(after / before), len(contexts)) + left[0] * np.log(rest)
-        kept = divergence >= MIN_DIVERGENCE
-        if long:  # a longer context needs the shorter one
-            kept &= np.isin(contexts % common.n_contexts, tree.contexts)
-        tree = SuffixTree(
-            tree.size,
-            np.concatenate([tree.following, (context[here] * tree.size + words)[kept[of]]]),
-            np.concatenate([tree.chances, np.log10(after[kept[of]])]),
-            np.concatenate([tree.contexts, contexts[kept]]),
-            np.concatenate([tree.rest, np.log10(rest[kept])]),
-        )
-    return tree
-
-
-def learn_tree(docs: DataFrame, common: CommonWords, tokens: int) -> SuffixTree:
-    """Grows a tree from all texts where ``learnt`` is true."""
-    size = len(common.hashes) + 1  # the last number counts all words behind a context
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, size=_COUNT_BYTES):
-            number, one, two, _ = common.tokens(find_words(texts_of(batch.column("text")), NON_SPACE))
-            for context in (one, two):
-                known = context > 0
-                every, counts = np.unique(context[known], return_counts=True)
-                found, own = np.unique((context * size + number)[known & (number >= 0)], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([every * size + size - 1, found])), pa.array(np.concatenate([counts, own]))], ["following", "n"])
-
-    counts = docs.where("learnt").select("text").mapInArrow(count, "following long, n long").groupBy("following").agg(F.sum("n").alias("n"))
-    least = F.when(F.col("following") % size == size - 1, CONTEXT_SHARE * tokens).otherwise(max(MIN_FOLLOWING, FOLLOWING_SHARE * tokens))
-    table = counts.where(F.col("n") >= least).toArrow()
-    following, n = table["following"].to_numpy(), table["n"].to_numpy()
-    context, number = following // size, following % size
-    every = number == size - 1
-    totals = dict(zip(context[every].tolist(), n[every].tolist()))
-    own = ~every & np.isin(context, context[every])
-    return grow_tree(context[own], number[own], n[own], totals, common)
+
+def learn_tree(texts: DataFrame, words: DataFrame, tokens: int, distinct: int) -> tuple[DataFrame, int]:
+    """Grows the tree from all texts where ``learnt`` is true.
+
+    Returns its entries (see :func:`add_level`) and the number of words in its longest runs.
+    """
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(_hashes(batch.column("word")).view(np.int64)), batch.column("n")], ["key", "n"])
+
+    level = words.where(F.col("n") >= MIN_FOLLOWING).select("word", "n").mapInArrow(hashed, "key long, n long")
+    level = materialize(level.withColumn("chance", F.log10((F.col("n") + 0.5) / (tokens + 0.5 * (distinct + 1)))))
+    source, read, size, groups = texts.where("learnt").select("text"), _read_texts, 2, tokens // _GROUP_TOKENS + 1
+    often, found = BitFilter(level), []
+    wanted = lambda context, shorter, inner, often=often: often(context) & often(shorter)
+    while size <= 3:
+        runs = materialize(count_runs(source, read, size, wanted, groups))
+        level, entries = add_level(runs, level)
+        if entries.isEmpty():
+            return reduce(DataFrame.unionByName, found, entries), size - 1
+        found.append(entries)
+        often, kept = BitFilter(level), BitFilter(entries)
+        if size == 2:
+            source, read = materialize(_repeated(source, often)), _read_repeated
+        # A run counts if its last word may get a chance, or if it may be a context itself.
+        wanted = lambda context, shorter, inner, often=often, kept=kept: often(shorter) & (often(context) & kept(shorter) | kept(~inner))
+        size += 1
+    return reduce(DataFrame.unionByName, found), size - 1
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -171,39 +226,64 @@ def _hashes(words: pa.Array) -> np.ndarray:
     return span_hashes(running_sums(texts.data), texts.bounds[:-1], texts.bounds[1:])
 
 
-def _look_up(docs: DataFrame, common: CommonWords, tree: SuffixTree) -> DataFrame:
-    """Sums over each document but for the frequencies of its rare words, which are listed with their number."""
+def _look_up(docs: DataFrame, common: CommonWords, entries: DataFrame, longest: int) -> DataFrame:
+    """Sums over each document but for the frequencies of its rare words and the rarer entries of the tree, which are listed with their number."""
+    may_have = BitFilter(entries)
+    sizes = entries.groupBy("n").count().orderBy(F.desc("n")).toArrow()
+    fitting = int(np.searchsorted(np.cumsum(sizes["count"].to_numpy()), LOOKED_UP, "right"))
+    least = sizes["n"][fitting - 1].as_py() if fitting else None
+    table = entries.where(F.col("n") >= F.lit(least)).select("key", "value").toArrow()
+    keys, values = table["key"].to_numpy().view(np.uint64), table["value"].to_numpy()
+    order = np.argsort(keys)
+    keys, values = np.append(keys[order], np.uint64(2**64 - 1)), np.append(values[order], 0.0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = find_words(texts_of(batch.column("text")), NON_SPACE)
-            number, one, two, text = common.tokens(words)
-            score = np.zeros(len(number))
-            open_ = np.flatnonzero(tree.add(two, number, score))
-            part = np.zeros(len(open_))
-            last = tree.add(one[open_], number[open_], part)
-            score[open_] += part
+            number, (runs, place) = common.numbers(words), _tokens(words)
+            text = np.repeat(np.arange(batch.num_rows), words.counts() + 1)
             base = np.where(number >= 0, np.log10(common.chances[number]), 0)
-            score[open_[last]] += base[open_[last]]
             known = (number >= 0) & (common.counts[number] > 0)
-            sums = [np.bincount(text, values, batch.num_rows) for values in (known, base, score)]
+            score, open_ = base.copy(), np.arange(len(number))
+            more_keys, more_texts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            for size in range(2, longest + 1):
+                open_ = open_[place[open_] >= size - 1]
+                context = ~runs[open_ - 1]
+                there = may_have(context)
+                open_, context = open_[there], context[there]
+                runs = _longer(runs)
+                own = runs[open_]
+                there = may_have(own)
+                for key, at in ((context, open_), (own[there], open_[there])):
+                    near = np.searchsorted(keys, key)
+                    here = keys[near] == key
+                    score[at[here]] += values[near[here]]
+                    more_keys.append(key[~here])
+                    more_texts.append(text[at[~here]])
+            sums = [np.bincount(text, x, batch.num_rows) for x in (known, base, score)]
 
             rare = np.flatnonzero(np.delete(number, words.first[1:] + np.arange(batch.num_rows)) < 0)
-            bounds = np.searchsorted(words.text[rare], np.arange(batch.num_rows + 1))
-            picked, counts, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [0]
-            for a, b in zip(bounds[:-1], bounds[1:]):
-                _, first, count = np.unique(words.hashes[rare[a:b]], return_index=True, return_counts=True)
-                picked.append(rare[a:b][first])
-                counts.append(count)
-                sizes.append(len(first))
-            offsets = pa.array(np.cumsum(sizes), pa.int32())
-            lists = [pa.ListArray.from_arrays(offsets, x) for x in (words.strings(np.concatenate(picked)), pa.array(np.concatenate(counts)))]
+            first, *word_lists = _listed(words.hashes[rare], words.text[rare], batch.num_rows)
+            key, key_text = np.concatenate(more_keys), np.concatenate(more_texts)
+            chosen, *key_lists = _listed(key, key_text, batch.num_rows)
+            lists = [pa.ListArray.from_arrays(offsets, x) for offsets, x in (
+                (word_lists[0], words.strings(rare[first])), (word_lists[0], word_lists[1]), (key_lists[0], pa.array(key[chosen].view(np.int64))), (key_lists[0], key_lists[1])
+            )]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(words.counts() + 1), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]), *lists],
-                ["doc_id", "n_tokens", "n_known", "base_score", "score", "words", "counts"],
+                ["doc_id", "n_tokens", "n_known", "base_score", "score", "words", "counts", "keys", "times"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, n_known long, base_score double, score double, words array<binary>, counts array<long>")
+    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double, words array<binary>, counts array<long>, keys array<long>, times array<long>"
+    return docs.select("doc_id", "text").mapInArrow(run, schema)
+
+
+def _listed(keys: np.ndarray, text: np.ndarray, n_texts: int) -> tuple[np.ndarray, pa.Array, pa.Array]:
+    """Where each distinct key of each text stands first, by text; bounds of the texts in that list, and how often each occurs."""
+    order = np.lexsort((keys, text))
+    keys, text = keys[order], text[order]
+    new = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])])[: len(keys)])
+    return order[new], pa.array(np.searchsorted(text[new], np.arange(n_texts + 1)), pa.int32()), pa.array(np.diff(np.append(new, len(keys))), pa.int64())
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -224,12 +304,15 @@ def score_texts(docs: DataFrame) -> DataFrame:
     if not len(table):  # no documents
         table = pa.table({"word": pa.array([LAST_WORD]), "n": pa.array([0])})
     common = CommonWords(table["word"].chunk(0), table["n"].to_numpy(), tokens, distinct)
-    found = materialize(_look_up(texts, common, learn_tree(texts, common, tokens)).withColumn("row", F.monotonically_increasing_id()))
+    entries, longest = learn_tree(texts, words, tokens, distinct)
+    found = materialize(_look_up(texts, common, entries, longest).withColumn("row", F.monotonically_increasing_id()))
 
     rare = found.select("row", F.explode(F.arrays_zip("words", "counts")).alias("w")).select("row", F.col("w.words").alias("word"), F.col("w.counts").alias("count"))
     chance = F.log10((F.col("n") + 0.5) / (tokens + 0.5 * (distinct + 1)))
     more = rare.join(words.where(~frequent), "word").groupBy("row").agg(F.sum(F.when(F.col("n") > 0, F.col("count")).otherwise(0)).alias("known"), F.sum(F.col("count") * chance).alias("chance"))
-    total = lambda name, extra: (F.col(name) + F.coalesce(extra, F.lit(0))).alias(name)
-    return found.join(more, "row", "left").select(
-        "doc_id", aside.alias("held_out"), "n_tokens", total("n_known", "known"), F.lit(tokens).cast("long").alias("train_tokens"), total("base_score", "chance"), total("score", "chance")
+    listed = found.select("row", F.explode(F.arrays_zip("keys", "times")).alias("k")).select("row", F.col("k.keys").alias("key"), F.col("k.times").alias("times"))
+    behind = listed.join(entries, "key").groupBy("row").agg(F.sum(F.col("times") * F.col("value")).alias("behind"))
+    total = lambda name, extra: (F.col(name) + F.coalesce(F.col(extra), F.lit(0))).alias(name)
+    return found.join(more, "row", "left").join(behind, "row", "left").select(
+        "doc_id", aside.alias("held_out"), "n_tokens", total("n_known", "known"), F.lit(tokens).cast("long").alias("train_tokens"), total("base_score", "chance"), (total("score", "chance") + F.coalesce("behind", F.lit(0))).alias("score")
     )

@@ -33,6 +33,19 @@ def test_counts_and_gain(spark):
     assert sum(r.score for r in unseen) > 0.8 * sum(r.base_score for r in unseen)
 
 
+def _filler(rnd, size):
+    return [f"w{rnd.randrange(3000)}" for _ in range(size)]
+
+
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    """A pair that is repeated some dozen times is learnt, however small its share of the corpus."""
+    rnd = random.Random(5)
+    texts = [" ".join([*_filler(rnd, 1000), *(["seldom", "together"] if i % 10 == 0 else [])]) for i in range(400)]
+    texts += ["seldom together", "together seldom"]
+    found = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert found[400] > found[401] + 2
+
+
 def test_odd_rows(odd_docs, no_docs):
     found = score_texts(odd_docs).collect()
     assert len(found) == odd_docs.count()
