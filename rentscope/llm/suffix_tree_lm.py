@@ -1,7 +1,7 @@
 """Scores texts with a probabilistic suffix tree over words.
 
 The chance of each word depends on the longest run of words before it that the tree
-keeps as a context. A context of one or two words is kept if words follow it repeatedly, if
+keeps as a context. A context of any length is kept if words follow it repeatedly, if
 these differ from what follows the next shorter one, and if that one is kept. Words
 that rarely or never follow a context share what is left of its chances, in proportion
 to their chances after the shorter context and finally to their smoothed frequency.
@@ -177,7 +177,7 @@ def add_level(runs: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFrame
 
 
 def learn_tree(texts: DataFrame, words: DataFrame, tokens: int, distinct: int) -> tuple[DataFrame, int]:
-    """Grows the tree from all texts where ``learnt`` is true.
+    """Grows the tree from all texts where ``learnt`` is true, until no longer context is kept.
 
     Returns its entries (see :func:`add_level`) and the number of words in its longest runs.
     """
@@ -191,7 +191,7 @@ def learn_tree(texts: DataFrame, words: DataFrame, tokens: int, distinct: int) -
     source, read, size, groups = texts.where("learnt").select("text"), _read_texts, 2, tokens // _GROUP_TOKENS + 1
     often, found = BitFilter(level), []
     wanted = lambda context, shorter, inner, often=often: often(context) & often(shorter)
-    while size <= 3:
+    while True:
         runs = materialize(count_runs(source, read, size, wanted, groups))
         level, entries = add_level(runs, level)
         if entries.isEmpty():
@@ -203,7 +203,6 @@ def learn_tree(texts: DataFrame, words: DataFrame, tokens: int, distinct: int) -
         # A run counts if its last word may get a chance, or if it may be a context itself.
         wanted = lambda context, shorter, inner, often=often, kept=kept: often(shorter) & (often(context) & kept(shorter) | kept(~inner))
         size += 1
-    return reduce(DataFrame.unionByName, found), size - 1
 
 
 def count_words(docs: DataFrame) -> DataFrame:

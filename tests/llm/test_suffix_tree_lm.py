@@ -46,6 +46,15 @@ def test_rare_contexts_count_in_a_large_corpus(spark):
     assert found[400] > found[401] + 2
 
 
+def test_contexts_longer_than_two_words(spark):
+    """Each further word back tells more about how a phrase ends, up to the third."""
+    rnd = random.Random(7)
+    phrases = ["a x y c", "b x y d", "k y e", "k y f"]
+    texts = [" ".join([*_filler(rnd, 20), phrases[i % 4]]) for i in range(1200)] + ["a x y c", "a x y d"]
+    found = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert found[1200] > found[1201] + 0.5
+
+
 def test_odd_rows(odd_docs, no_docs):
     found = score_texts(odd_docs).collect()
     assert len(found) == odd_docs.count()
