@@ -22,6 +22,7 @@ from rentscope.llm.suffix_tree_lm import score_texts
 from rentscope.llm.toxicity import learn as learn_toxicity
 from rentscope.llm.toxicity import score_toxicity
 from rentscope.llm.url_filter import Rule, judge_urls
+from rentscope.llm.whitening import whiten
 from rentscope.sources.tables import read_table
 
 #: Which sites and languages are wanted; the longest rule that fits a URL decides it.
@@ -99,3 +100,8 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
     """How likely each document is under a language model of the others."""
     return score_texts(read_table(spark, root, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Coordinates of every vector along the eight components of largest variance."""
+    return whiten(read_table(spark, root, "embeddings"))
