@@ -16,6 +16,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     node, then the smaller ones, to the lowest node in sight. The number of rounds
     grows with the logarithm of the longest chain. Links with a null end and from
     a node to itself are left out.
+
+    The lowest nodes are written out before each join, so that Spark can split the
+    links of a node that has very many.
     """
     links = materialize(_oriented(links))
     before = None
@@ -36,11 +39,11 @@ def _oriented(links: DataFrame) -> DataFrame:
 
 def _attach_larger(links: DataFrame) -> DataFrame:
     both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    lowest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low"))
+    lowest = materialize(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low")))
     return _oriented(both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("low").alias("v")))
 
 
 def _attach_smaller(links: DataFrame) -> DataFrame:
-    lowest = links.groupBy("u").agg(F.min("v").alias("low"))
+    lowest = materialize(links.groupBy("u").agg(F.min("v").alias("low")))
     moved = links.join(lowest, "u").select(F.col("v").alias("u"), F.col("low").alias("v"))
     return _oriented(moved.union(lowest.select("u", F.col("low").alias("v"))))

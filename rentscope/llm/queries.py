@@ -18,6 +18,7 @@ from rentscope.llm.nearest import nearest_neighbours
 from rentscope.llm.personal_data import find_personal_data, train_tagger
 from rentscope.llm.secret_scan import find_secrets
 from rentscope.llm.secret_scan import learn as learn_secrets
+from rentscope.llm.simhash import simhash_duplicates
 from rentscope.llm.suffix_tree_lm import score_texts
 from rentscope.llm.toxicity import learn as learn_toxicity
 from rentscope.llm.toxicity import score_toxicity
@@ -40,6 +41,11 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates(read_table(spark, root, "documents"))
 
 
+def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose fingerprints differ in three bits at most."""
+    return simhash_duplicates(read_table(spark, root, "documents"))
+
+
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document repeats benchmark items, and which ones."""
     found = find_matches(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
