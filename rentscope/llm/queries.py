@@ -16,6 +16,7 @@ from rentscope.llm.line_quality import score_quality
 from rentscope.llm.near_duplicates import near_duplicates
 from rentscope.llm.nearest import nearest_neighbours
 from rentscope.llm.personal_data import find_personal_data, train_tagger
+from rentscope.llm.prefix_trie import conversation_trie
 from rentscope.llm.secret_scan import find_secrets
 from rentscope.llm.secret_scan import learn as learn_secrets
 from rentscope.llm.simhash import simhash_duplicates
@@ -111,3 +112,8 @@ def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
 def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Coordinates of every vector along the eight components of largest variance."""
     return whiten(read_table(spark, root, "embeddings"))
+
+
+def shared_openings(spark: SparkSession, root: str) -> DataFrame:
+    """The trie of all conversations, and what sharing their first turns saves."""
+    return conversation_trie(read_table(spark, root, "conversations"))
