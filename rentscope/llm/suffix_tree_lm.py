@@ -27,7 +27,7 @@ from rentscope.sources.tables import materialize
 #: Share of all tokens from which on a word's frequency is looked up in the tasks; others are joined.
 FREQUENT_SHARE = 1e-6
 #: Entries of the tree that are looked up in the tasks; others are joined.
-LOOKED_UP = 1 << 21
+LOOKED_UP = 1 << 18
 #: Times that a word must follow a context to have a chance of its own there; fewer say little about other texts.
 MIN_FOLLOWING = 5
 #: Divergence (natural logarithm) from the next shorter context that a context must show.
@@ -195,7 +195,7 @@ def learn_tree(texts: DataFrame, words: DataFrame, tokens: int, distinct: int) -
         runs = materialize(count_runs(source, read, size, wanted, groups))
         level, entries = add_level(runs, level)
         if entries.isEmpty():
-            return reduce(DataFrame.unionByName, found, entries), size - 1
+            return materialize(reduce(DataFrame.unionByName, found, entries)), size - 1
         found.append(entries)
         often, kept = BitFilter(level), BitFilter(entries)
         if size == 2:
