@@ -6,6 +6,8 @@ present in the shared table but carry no data for the sector.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 # History columns every sector carries.
 _COMMON = (
     "realid survdate metcode subid propname address city county state zip fipscode x y "
@@ -37,5 +39,93 @@ PROFILE_REQUIRED = ("realid", "survdate", "metcode", "state", "type2")
 HISTORY_MISSING_TEXT = ("", "--", "None")
 
 
+
+@dataclass(frozen=True)
+class HistoryColumn:
+    """What holds for one history column.
+
+    ``winner`` says whose value stands when a survey and the history of its
+    building disagree: ``history`` (the newest known value), ``feed`` (the newly
+    delivered one, on all rows of the building) or ``survey`` (each row keeps its
+    own). ``master`` is the same attribute in the property master. A delivered
+    value below the row's column ``above`` replaces nothing there.
+    """
+
+    name: str
+    type: str
+    sign: str
+    nulls: str
+    range: str | None
+    winner: str
+    master: str | None
+    above: str | None
+
+
+# All history columns: type; sign of numbers; whether nulls are allowed; kind of learned range; who wins;
+# column of the property master; column that a new value must exceed. '-' stands for none.
+_CONTRACT = """
+realid     string  -    no   -      survey   -               -
+sector     string  -    no   -      survey   -               -
+survdate   date    -    no   -      survey   -               -
+metcode    string  -    no   -      history  metro           -
+subid      double  pos  yes  -      history  submarket       -
+propname   string  -    no   -      feed     name            -
+address    string  -    no   -      feed     address         -
+city       string  -    no   -      feed     city            -
+county     string  -    no   -      feed     county          -
+state      string  -    no   -      feed     state           -
+zip        double  pos  no   -      feed     zip             -
+fipscode   double  pos  no   -      feed     fips            -
+x          double  neg  no   -      feed     lon             -
+y          double  pos  no   -      feed     lat             -
+year       double  pos  yes  min    history  year_built      -
+month      double  pos  yes  -      history  month_built     -
+renov      double  pos  yes  min    feed     year_renovated  year
+flrs       double  pos  yes  -      history  floors          -
+bldgs      double  pos  yes  -      history  buildings       -
+type1      string  -    yes  -      feed     -               -
+type2      string  -    no   -      feed     -               -
+status     string  -    no   -      survey   -               -
+surstat    string  -    no   -      survey   -               -
+size       double  pos  no   1p99p  feed     -               -
+ind_size   double  pos  no   1p99p  feed     -               -
+off_size   double  pos  yes  -      feed     -               -
+tot_size   double  pos  no   1p99p  feed     -               -
+a_size     double  pos  yes  -      feed     -               -
+n_size     double  pos  yes  -      feed     -               -
+avail      double  pos  yes  -      survey   -               -
+sublet     double  pos  yes  -      survey   -               -
+contig     double  pos  yes  -      survey   -               -
+avrent     double  pos  yes  1p99p  survey   -               -
+c_rent     double  pos  yes  1p99p  survey   -               -
+op_exp     double  pos  yes  1p99p  survey   -               -
+re_tax     double  pos  yes  1p99p  survey   -               -
+lse_term   double  pos  yes  1p99p  survey   -               -
+free_re    double  pos  yes  max    survey   -               -
+comm1      double  pos  yes  max    survey   -               -
+comm2      double  pos  yes  max    survey   -               -
+ti1        double  pos  yes  1p99p  survey   -               -
+ti2        double  pos  yes  1p99p  survey   -               -
+g_n        string  -    no   -      survey   -               -
+rnt_term   string  -    yes  -      survey   -               -
+phase      double  -    yes  -      survey   -               -
+source     string  -    yes  -      survey   -               -
+docks      double  pos  yes  -      feed     -               -
+ceil_avg   double  pos  yes  -      feed     -               -
+lease_own  string  -    yes  -      survey   -               -
+cam        double  pos  yes  1p99p  survey   -               -
+n_avail    double  pos  yes  -      survey   -               -
+a_avail    double  pos  yes  -      survey   -               -
+n_avrent   double  pos  yes  1p99p  survey   -               -
+a_avrent   double  pos  yes  1p99p  survey   -               -
+surv_yr    double  pos  no   -      survey   -               -
+surv_qtr   double  pos  no   -      survey   -               -
+"""
+
+HISTORY_CONTRACT = {
+    c.name: c for c in (HistoryColumn(*[None if i > 3 and x == "-" else x for i, x in enumerate(line.split())]) for line in _CONTRACT.strip().splitlines())
+}
+
+
 class StopCondition(RuntimeError):
     """Raised when a job must stop before writing anything."""

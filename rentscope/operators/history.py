@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rentscope.contracts import (
     HISTORY_COLUMNS,
+    HISTORY_CONTRACT,
     HISTORY_MISSING_TEXT,
     PROFILE_REQUIRED,
     REQUIRED_HISTORY_COLUMNS,
@@ -292,14 +293,8 @@ def profile_columns(rows: DataFrame, letter: str) -> DataFrame:
 
 # Learned-range metrics: name -> (kind, structural). Structural metrics look back 120 months, others 24.
 RANGE_METRICS = {
-    "size": ("1p99p", True),
-    "year": ("min", True),
-    "renov": ("min", True),
-    "avrent": ("1p99p", False),
-    "op_exp": ("1p99p", False),
-    "re_tax": ("1p99p", False),
-    "free_re": ("max", False),
-    "comm1": ("max", False),
+    c: (HISTORY_CONTRACT[c].range, HISTORY_CONTRACT[c].winner != "survey")
+    for c in ("size", "year", "renov", "avrent", "op_exp", "re_tax", "free_re", "comm1")
 }
 # Bounds for asking rent when even the fallback group is thin.
 RENT_DEFAULT_BOUNDS = (0.02, 200.0)

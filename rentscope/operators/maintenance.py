@@ -12,7 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentscope.contracts import HISTORY_CONTRACT, HistoryColumn
 from rentscope.functions.text import blank_to_null, clean_code, house_number, lower_trim, normalize_direct_id, split_list, unwrap_oid
+from rentscope.operators.cleaning import clean_postal_codes
 from rentscope.operators.common import first_per_key, first_reason
 from rentscope.settings import SECTORS, Period
 
@@ -32,9 +34,8 @@ DIFF_FIELDS = (
 )
 # Structural snapshot columns that must be constant per entity.
 SNAPSHOT_STRUCTURALS = ("propname", "year", "size")
-# Survivorship: history wins these columns, the feed wins those.
-HISTORY_WINS = ("year", "metcode", "subid")
-FEED_WINS = ("propname", "size")
+# Columns that a snapshot and history are reconciled on.
+RECONCILED = tuple(HISTORY_CONTRACT[c] for c in ("year", "metcode", "subid", "propname", "size"))
 # New construction smaller than this is not admitted (retail excepted).
 MIN_NEW_BUILDING = 10000.0
 # An office share at or above this makes an industrial building flex.
@@ -183,39 +184,69 @@ def harmonize_snapshots(snapshots: DataFrame, columns: Sequence[str] = SNAPSHOT_
     ).drop(*[f"_{k}_{c}" for c in columns for k in ("n", "one", "new")])
 
 
-def apply_survivorship(new_rows: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Reconcile new entity rows with history.
+def apply_survivorship(new_rows: DataFrame, history: DataFrame, contract: Sequence[HistoryColumn] = RECONCILED) -> tuple[DataFrame, DataFrame]:
+    """Reconcile new entity rows with history, column by column as the contract says.
 
-    History-wins columns (year, metcode, subid): new rows of entities with
-    history take history's newest non-null value, or null when history has
-    none. Feed-wins columns (propname, size): a non-null new value rewrites
-    every history row of the entity; a null new value is filled from
-    history's newest row. Both frames carry ``entity_id`` and ``survdate``.
-    Returns (new rows, rewritten history rows of matched entities).
+    Where history wins, new rows of entities with history take history's newest
+    non-null value, or null when history has none. Where the feed wins, a
+    non-null new value rewrites every history row of the entity; a null new
+    value is filled from history's newest row. Both frames carry ``entity_id``
+    and ``survdate``. Returns (new rows, rewritten history rows of matched
+    entities).
     """
-    newest_nonnull = history.groupBy("entity_id").agg(
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.struct("survdate", c))).alias(f"_h_{c}") for c in HISTORY_WINS + FEED_WINS],
+    history_wins = [c.name for c in contract if c.winner == "history"]
+    feed_wins = {c.name: c for c in contract if c.winner == "feed"}
+    newest_known = history.groupBy("entity_id").agg(
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.struct("survdate", c))).alias(f"_h_{c}") for c in history_wins],
         F.lit(True).alias("_has_history"),
     )
-    newest_row = first_per_key(history, ["entity_id"], [("survdate", "desc")], list(FEED_WINS)).select(
-        "entity_id", *[F.col(c).alias(f"_r_{c}") for c in FEED_WINS]
+    newest_row = first_per_key(history, ["entity_id"], [("survdate", "desc")], list(feed_wins)).select(
+        "entity_id", *[F.col(c).alias(f"_r_{c}") for c in feed_wins]
     )
-    n = new_rows.join(newest_nonnull, "entity_id", "left").join(newest_row, "entity_id", "left")
+    n = new_rows.join(newest_known, "entity_id", "left").join(newest_row, "entity_id", "left")
     matched = F.col("_has_history").isNotNull()
     out_new = n.withColumns(
         {
-            **{c: F.when(matched, F.col(f"_h_{c}")).otherwise(F.col(c)) for c in HISTORY_WINS},
-            **{c: F.coalesce(F.col(c), F.when(matched, F.col(f"_r_{c}"))) for c in FEED_WINS},
+            **{c: F.when(matched, F.col(f"_h_{c}")).otherwise(F.col(c)) for c in history_wins},
+            **{c: F.coalesce(F.col(c), F.when(matched, F.col(f"_r_{c}"))) for c in feed_wins},
         }
     ).select(*new_rows.columns)
-    feed_values = first_per_key(new_rows, ["entity_id"], [("survdate", "desc")], list(FEED_WINS)).select(
-        "entity_id", *[F.col(c).alias(f"_f_{c}") for c in FEED_WINS]
+    feed_values = first_per_key(new_rows, ["entity_id"], [("survdate", "desc")], list(feed_wins)).select(
+        "entity_id", *[F.col(c).alias(f"_f_{c}") for c in feed_wins]
     )
-    h = history.join(feed_values, "entity_id", "left_semi").join(feed_values, "entity_id", "left")
-    out_hist = h.withColumns({c: F.coalesce(F.col(f"_f_{c}"), F.col(c)) for c in FEED_WINS}).select(*history.columns)
+    h = history.join(feed_values, "entity_id")
+    out_hist = h.withColumns({name: replaced(c, F.col(f"_f_{name}")) for name, c in feed_wins.items()}).select(*history.columns)
     return out_new, out_hist
 
 
+def replaced(column: HistoryColumn, value: Column) -> Column:
+    """The column with ``value`` in its place, unless that is null or must exceed a column of the row and does not."""
+    if column.above:
+        limit = F.col(column.above)
+        value = F.when(limit.isNull() | (limit == -1) | (limit < value), value)
+    return F.coalesce(value, F.col(column.name))
+
+
+def refresh_attributes(history: DataFrame, snapshots: DataFrame, master: DataFrame, contract: Sequence[HistoryColumn] = tuple(HISTORY_CONTRACT.values())) -> DataFrame:
+    """History with the attributes of each building as the property master has them now.
+
+    A history id belongs to the property of its newest linked snapshot (the
+    smallest property id, if several share that period). Where the feed wins a
+    column that the master has, its value replaces the one on all rows of the id;
+    null and blank values replace nothing. All other columns stay as they are.
+    """
+    used = [c for c in contract if c.winner == "feed" and c.master]
+    linked = snapshots.where("linked").select(F.concat("sector", "entity_id").alias("realid"), "period", "property_id")
+    building = first_per_key(linked, ["realid"], [("period", "desc"), "property_id"], ["property_id"])
+    values = clean_postal_codes(master.withColumn("park", F.lit(None).cast("string"))).select(
+        "property_id", *[(F.when(F.trim(c.master) != "", F.col(c.master)) if c.type == "string" else F.col(c.master).cast("double")).alias(f"_m_{c.name}") for c in used]
+    )
+    # A property that is listed repeatedly counts once.
+    values = values.groupBy("property_id").agg(F.min(F.struct(*values.columns[1:])).alias("_m")).select("property_id", "_m.*")
+    current = building.join(values, "property_id").drop("property_id")
+    return history.join(current, "realid", "left").withColumns({c.name: replaced(c, F.col(f"_m_{c.name}")) for c in used}).select(*history.columns)
+
+
 # --- new construction ------------------------------------------------------------------------------
 
 

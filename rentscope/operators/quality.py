@@ -10,6 +10,8 @@ nulled or reduced) and a findings table with one fixed schema:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -209,8 +211,8 @@ def check_drift(e: DataFrame, latest: DataFrame, period: Period) -> tuple[DataFr
     return out.drop("_rules"), findings
 
 
-def to_history_layout(e: DataFrame, letter: str, period: Period) -> DataFrame:
-    """Entity rows renamed and derived into the sector's history columns.
+def to_history_layout(e: DataFrame, letter: str, period: Period, also: Sequence[str] = ()) -> DataFrame:
+    """Entity rows renamed and derived into the sector's history columns, behind the columns ``also``.
 
     Linked entities keep their history id; net-new ones use the entity id.
     Surveys are dated by their latest listing (the 15th when none is dated).
@@ -279,4 +281,4 @@ def to_history_layout(e: DataFrame, letter: str, period: Period) -> DataFrame:
         "a_avrent": d("a_avrent"),
     }
     rows = e.filter(F.col("letter") == letter)
-    return rows.select(*[values[c].alias(c) for c in HISTORY_COLUMNS[letter]])
+    return rows.select(*also, *[values[c].alias(c) for c in HISTORY_COLUMNS[letter]])

@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.contracts import StopCondition
+from rentscope.contracts import HISTORY_CONTRACT, SIZE_COLUMN, StopCondition
 from rentscope.operators import history as H
 from rentscope.operators import maintenance as M
 from rentscope.plans.history_checks import CHECK_TYPES_SQL
@@ -149,36 +149,30 @@ def apply_survivorship(spark: SparkSession, root: str, period: "Period | str" =
     return out.select("side", "entity_id", "survdate", "propname", "size", "year", "metcode", "subid")
 
 
-MERGED_COLUMNS = ["entity_id", "survdate", "propname", "size", "year", "metcode", "subid", "avail", "avrent"]
-
-
 def merge_sector(history: DataFrame, snapshots: DataFrame, letter: str, period: Period) -> DataFrame:
     """Full history of a sector as of a period: its survey history, the harmonised
-    snapshots of earlier periods, and the period's own snapshot.
+    snapshots of earlier periods, and the period's own snapshot, with every history column.
 
-    Both kinds of snapshots are aligned with everything before them by
-    survivorship, and the rows that they rewrite stay rewritten. Snapshots of
+    Both kinds of snapshots are aligned with everything before them as the column
+    contract says, and the rows that they rewrite stay rewritten. Snapshots of
     later periods take no part, so an old month can be run again. ``origin``
     tells where a row came from.
     """
-    size_col = {"O": "size", "I": "ind_size", "R": "tot_size"}[letter]
+    columns = [c for c in HISTORY_CONTRACT if c not in ("realid", "sector")]
     rows = H.sentinel_to_null(H.sector_rows(history, letter)).select(
         F.expr("substring(trim(realid), 2)").alias("entity_id"),
-        "survdate",
-        "propname",
-        F.col(size_col).alias("size"),
-        "year",
-        F.trim("metcode").alias("metcode"),
-        "subid",
-        "avail",
-        F.col("n_avrent" if letter == "R" else "avrent").alias("avrent"),
+        *[F.trim(c).alias(c) if c == "metcode" else c if c in history.columns else F.lit(None).cast(HISTORY_CONTRACT[c].type).alias(c) for c in columns],
         F.lit("history").alias("origin"),
     )
     known = snapshots.filter((F.col("sector") == letter) & (F.col("period") <= F.lit(period.first_day)))
-    known = M.harmonize_snapshots(known).withColumn("subid", F.col("subid").cast("double"))
+    known = M.harmonize_snapshots(known)
+    # A snapshot has one size and one rent, whatever the sector's history calls them.
+    named = {SIZE_COLUMN[letter]: "size", "n_avrent" if letter == "R" else "avrent": "avrent"}
+    taken = {c: named.get(c) or (c if c in known.columns and c not in named.values() else None) for c in columns}
     now = F.col("period") == F.lit(period.first_day)
     for part, origin in ((known.filter(~now), "snapshot"), (known.filter(now), "current")):
-        new, rewritten = M.apply_survivorship(part.select(*MERGED_COLUMNS).withColumn("origin", F.lit(origin)), rows)
+        part = part.select("entity_id", *[(F.col(source) if source else F.lit(None)).cast(HISTORY_CONTRACT[c].type).alias(c) for c, source in taken.items()], F.lit(origin).alias("origin"))
+        new, rewritten = M.apply_survivorship(part, rows, tuple(HISTORY_CONTRACT.values()))
         rows = materialize(rows.join(part.select("entity_id").distinct(), "entity_id", "left_anti").unionByName(rewritten).unionByName(new))
     return rows.withColumn("realid", F.concat(F.lit(letter), F.col("entity_id")))
 
@@ -192,6 +186,30 @@ def merge_history(spark: SparkSession, root: str, sector_letter: str = "O", peri
     return merge_sector(read_table(spark, root, "survey_history"), snapshots, sector(sector_letter).letter, p)
 
 
+def refresh_history_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Survey history with the buildings' names, places and renovation years as the property master has them."""
+    return M.refresh_attributes(read_table(spark, root, "survey_history"), read_table(spark, root, "snapshots"), read_table(spark, root, "properties"))
+
+
+REFRESH_HISTORY_ATTRIBUTES_SQL = """
+with newest as (select sector || entity_id realid, arg_min(property_id, (-epoch(period), property_id)) property_id
+  from snapshots where linked group by 1),
+m as (select newest.realid, name, address, city, county, state,
+    try_cast(case when regexp_full_match(trim(split_part(zip, '-', 1)), '[0-9]+') then trim(split_part(zip, '-', 1)) end as double) zip,
+    try_cast(case when regexp_full_match(trim(fips), '[0-9]+') then trim(fips) end as double) fips, lon, lat, year_renovated::double renovated
+  from newest join properties using (property_id))
+select h.* replace (
+  case when trim(m.name) <> '' then m.name else h.propname end as propname,
+  case when trim(m.address) <> '' then m.address else h.address end as address,
+  case when trim(m.city) <> '' then m.city else h.city end as city,
+  case when trim(m.county) <> '' then m.county else h.county end as county,
+  case when trim(m.state) <> '' then m.state else h.state end as state,
+  coalesce(m.zip, h.zip) as zip, coalesce(m.fips, h.fipscode) as fipscode, coalesce(m.lon, h.x) as x, coalesce(m.lat, h.y) as y,
+  case when m.renovated is not null and (h.year is null or h.year = -1 or h.year < m.renovated) then m.renovated else h.renov end as renov)
+from survey_history h left join m on m.realid = h.realid
+"""
+
+
 def snapshot_store_write(spark: SparkSession, root: str, sector_letter: str = "O", period: "Period | str" = DEFAULT_PERIOD, store_dir: str | None = None) -> DataFrame:
     """Write every stored snapshot, then the period again, and read the store back.
 

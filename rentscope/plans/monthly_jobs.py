@@ -190,22 +190,21 @@ def run_commercial(spark: SparkSession, root: str, period: "Period | str" = DEFA
 
 
 def month_snapshot(run: CommercialRun) -> DataFrame:
-    """The month's accepted entities as snapshot rows."""
-    return run.entities.select(
-        F.lit(run.period.first_day).alias("period"),
-        F.col("letter").alias("sector"),
-        "entity_id",
-        "property_id",
-        F.col("realid").isNotNull().alias("linked"),
-        F.coalesce("survdate", F.lit(run.period.fifteenth)).alias("survdate"),
-        "metcode",
-        F.col("subid").cast("double").alias("subid"),
-        F.col("name").alias("propname"),
-        F.col("year_built").cast("double").alias("year"),
-        "size",
-        "avail",
-        F.col("ask_rent").alias("avrent"),
+    """The month's accepted entities as snapshot rows, with all history columns that the feed supplies."""
+    keys = run.entities.withColumns(
+        {
+            "period": F.lit(run.period.first_day),
+            "linked": F.col("realid").isNotNull(),
+            "entity_size": F.col("size"),
+            "rent": F.col("ask_rent"),
+            "available": F.col("avail"),
+        }
     )
+    parts = []
+    for letter in SECTORS:
+        rows = Q.to_history_layout(keys.filter(F.col("letter") == letter), letter, run.period, also=("period", "letter", "entity_id", "property_id", "linked", "entity_size", "rent", "available"))
+        parts.append(rows.drop("realid", "size", "avrent", "avail").withColumnsRenamed({"letter": "sector", "entity_size": "size", "rent": "avrent", "available": "avail"}))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def _earlier(run: CommercialRun) -> DataFrame:
@@ -274,7 +273,7 @@ def commercial_monthly_update(spark: SparkSession, root: str, period: "Period |
         write_commercial(run, output)
         merged = {letter: spark.read.parquet(f"{output}/merged_history/{letter}/{run.period}") for letter in SECTORS}
     else:
-        snapshots = materialize(M.eligible_snapshots(_earlier(run).unionByName(month_snapshot(run)), run.master, run.period))
+        snapshots = materialize(M.eligible_snapshots(_earlier(run).unionByName(month_snapshot(run), allowMissingColumns=True), run.master, run.period))
         merged = {letter: merge_sector(run.feed.linked.history, snapshots, letter, run.period) for letter in SECTORS}
     return reduce(DataFrame.unionByName, [rows.withColumn("sector", F.lit(letter)) for letter, rows in merged.items()])
 

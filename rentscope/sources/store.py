@@ -61,7 +61,7 @@ def remove_snapshot_rows(spark: SparkSession, store: str, removed: DataFrame) ->
     loses all its rows stays as an empty one, so later reads still find it.
     """
     keys = [*SNAPSHOT_PARTITIONS, "entity_id"]
-    rows = spark.read.parquet(store).withColumn("period", F.col("period").cast("date"))
+    rows = spark.read.option("mergeSchema", True).parquet(store).withColumn("period", F.col("period").cast("date"))
     affected = rows.join(removed.select(*keys), keys, "left_semi").select(*SNAPSHOT_PARTITIONS).distinct()
     kept = materialize(rows.join(affected, list(SNAPSHOT_PARTITIONS), "left_semi").join(removed.select(*keys), keys, "left_anti"))
     emptied = affected.join(kept.select(*SNAPSHOT_PARTITIONS).distinct(), list(SNAPSHOT_PARTITIONS), "left_anti").collect()
@@ -74,7 +74,7 @@ def remove_snapshot_rows(spark: SparkSession, store: str, removed: DataFrame) ->
 def read_snapshots(spark: SparkSession, store: str, before: Period | None = None) -> DataFrame:
     """Stored snapshot rows; with ``before`` only periods earlier than it, so
     rerunning an old month never sees later months."""
-    df = spark.read.parquet(store).withColumn("period", F.col("period").cast("date"))
+    df = spark.read.option("mergeSchema", True).parquet(store).withColumn("period", F.col("period").cast("date"))
     if before is not None:
         df = df.filter(F.col("period") < F.lit(before.first_day))
     return df

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from rentscope.contracts import StopCondition
+from rentscope.contracts import HISTORY_CONTRACT, StopCondition
 from rentscope.operators import apartments as A
 from rentscope.operators import cleaning as C
 from rentscope.operators import history as H
@@ -140,3 +141,25 @@ def test_varying_structurals_stop_the_job(spark, small):
     HC.assert_constant_structurals(one_row_each)
     with pytest.raises(StopCondition):
         HC.assert_constant_structurals(one_row_each.unionByName(one_row_each.withColumn("propname", F.lit("another"))))
+
+
+def test_merged_history_has_every_column_and_follows_the_column_contract(spark, merged_inputs):
+    history, snapshots = merged_inputs
+    history = history.withColumns({"address": F.lit("1 Old St"), "op_exp": F.lit(3.5), "renov": F.lit(2001.0)})
+    snapshots = snapshots.withColumns({"address": F.when(F.month("period") == 7, "2 New St"), "op_exp": F.lit(4.5), "renov": F.lit(1980.0)})
+    rows = {r.survdate.month: r for r in HM.merge_sector(history, snapshots.where("entity_id = '1'"), "O", JULY).collect()}
+    assert set(HISTORY_CONTRACT) - {"sector"} <= set(rows[5].asDict())
+    assert [rows[m].address for m in (5, 6, 7)] == ["2 New St"] * 3
+    assert [rows[m].op_exp for m in (5, 6, 7)] == [3.5, 4.5, 4.5]
+    assert rows[5].renov == 2001.0  # a renovation before the year built replaces nothing
+
+
+def test_attributes_follow_the_winner_in_the_contract(spark, small):
+    tables = [spark.read.parquet(f"{small}/{t}.parquet") for t in ("survey_history", "snapshots", "properties")]
+    changed = [replace(c, winner="history" if c.name == "city" else "feed" if c.name == "year" else c.winner) for c in HISTORY_CONTRACT.values()]
+    key = ["realid", "survdate"]
+    before, after = (M.refresh_attributes(*tables, contract).select(*key, "propname", "city", "year") for contract in (tuple(HISTORY_CONTRACT.values()), changed))
+    delivered = tables[0].select(*key, "propname", "city", "year")
+    count = lambda a, b, c: a.select(*key, c).exceptAll(b.select(*key, c)).count()
+    assert count(before, delivered, "propname") > 0 and count(before, delivered, "year") == 0
+    assert count(after, delivered, "city") == 0 and count(after, delivered, "year") > 0
