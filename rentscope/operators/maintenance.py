@@ -107,14 +107,13 @@ def _in_sector_category(letter_col: Column, category: Column) -> Column:
     return expr
 
 
-def revalidate_snapshots(snapshots: DataFrame, master: DataFrame, period: Period) -> DataFrame:
-    """Past net-new snapshot entities that the current master no longer admits.
+def admission_reason(rows: DataFrame, master: DataFrame) -> DataFrame:
+    """Adds ``reason``: why the property master does not admit a row's property to the row's sector as new; null if it does.
 
     Reasons in order: not_in_master, not_existing, wrong_category,
     retail_center (retail with a center type or no subcategory), condo,
-    owner_occupied. Returns (sector, entity_id, reason, first_period).
+    owner_occupied.
     """
-    past = snapshots.filter(~F.col("linked") & (F.col("period") < F.lit(period.first_day)))
     m = master.select(
         "property_id",
         F.lit(True).alias("_known"),
@@ -122,10 +121,9 @@ def revalidate_snapshots(snapshots: DataFrame, master: DataFrame, period: Period
         lower_trim("category").alias("_cat"),
         lower_trim("subcategory").alias("_sub"),
         lower_trim("retail_center_type").alias("_center"),
-        "is_condo",
-        "owner_occupied",
+        F.col("is_condo").alias("_condo"),
+        F.col("owner_occupied").alias("_owner"),
     )
-    j = past.join(m, "property_id", "left")
     retail = F.col("sector") == "R"
     reason = first_reason(
         [
@@ -133,12 +131,21 @@ def revalidate_snapshots(snapshots: DataFrame, master: DataFrame, period: Period
             ("not_existing", ~F.coalesce(F.col("_status") == "existing", F.lit(False))),
             ("wrong_category", ~F.coalesce(_in_sector_category(F.col("sector"), F.col("_cat")), F.lit(False))),
             ("retail_center", retail & (F.coalesce(F.col("_center") != "", F.lit(False)) | F.col("_sub").isNull())),
-            ("condo", F.col("is_condo")),
-            ("owner_occupied", F.col("owner_occupied")),
+            ("condo", F.col("_condo")),
+            ("owner_occupied", F.col("_owner")),
         ]
     )
+    return rows.join(m, "property_id", "left").select(*rows.columns, reason.alias("reason"))
+
+
+def revalidate_snapshots(snapshots: DataFrame, master: DataFrame, period: Period) -> DataFrame:
+    """Past net-new snapshot entities that the current master no longer admits (see :func:`admission_reason`).
+
+    Returns (sector, entity_id, reason, first_period).
+    """
+    past = snapshots.filter(~F.col("linked") & (F.col("period") < F.lit(period.first_day)))
     return (
-        j.withColumn("reason", reason)
+        admission_reason(past, master)
         .groupBy("sector", "entity_id")
         .agg(
             F.min(F.when(F.col("reason").isNotNull(), F.struct("period", "reason"))).alias("_fail"),
