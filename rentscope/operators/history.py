@@ -25,6 +25,7 @@ from rentscope.contracts import (
 from rentscope.functions.dates import quarter_of, reporting_period
 from rentscope.functions.text import blank_to_null
 from rentscope.operators.common import unpivot_values
+from rentscope.operators.quantiles import exact_quantiles
 from rentscope.settings import RANGE_ANCHOR, Period
 
 
@@ -349,11 +350,9 @@ def learn_ranges(
     )
 
     def stats(df: DataFrame, keys: list[str]) -> DataFrame:
-        if approx:
-            q = F.percentile_approx("value", [0.01, 0.99], 10000)
-        else:
-            q = F.percentile("value", F.array(F.lit(0.01), F.lit(0.99)))
-        return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
+        if not approx:
+            return exact_quantiles(df, keys, "value", [0.01, 0.99])
+        return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("value", [0.01, 0.99], 10000).alias("q"))
 
     local_keys = ["metric", "metcode", "type2"] if by_type else ["metric", "metcode"]
     fb_keys = ["metric", "type2"] if by_type else ["metric"]

@@ -18,7 +18,7 @@ from rentscope.sources.versions import VersionedTable, part_name
 HISTORY_PARTS = 64
 
 
-def _schema(df: DataFrame) -> str:
+def schema_of(df: DataFrame) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in df.dtypes)
 
 
@@ -27,23 +27,21 @@ def _periods(snapshots: DataFrame) -> list:
     return [r.period for r in snapshots.select("period").distinct().orderBy("period").collect()]
 
 
-def add_month(store: VersionedTable, month: DataFrame, master: DataFrame) -> int:
-    """Adds a month of snapshots as one version of the store.
+def add_month(store: VersionedTable, month: DataFrame, failed: DataFrame) -> int:
+    """Adds whole (sector, period) parts of snapshots as one version of the store.
 
-    ``month`` has whole (sector, period) parts. Rows of other periods that are not
-    linked to history and that the property master no longer admits leave the store
-    in the same version; only their parts are written anew.
+    Rows of other parts that are not linked to history and equal a row of ``failed`` in
+    its columns (``sector``, ``period`` and others) leave the store in the same version;
+    only their parts are written anew.
     """
-    part = part_name("sector", "period")
-    stored = store.read()
-    periods = month.select("period").distinct()
-    others = stored.join(F.broadcast(periods), "period", "left_anti")
-    failed = M.admission_reason(others.where("not linked"), master).where("reason is not null").select("sector", "period", "property_id").distinct()
-    affected = [r.part for r in failed.select(part.alias("part")).distinct().collect()]
-    keys = ["sector", "period", "property_id"]
+    by = ["sector", "period"]
+    part = part_name(*by)
+    failed = materialize(failed.distinct())
+    affected = failed.join(month.select(*by).distinct(), by, "left_anti").select(part.alias("part")).distinct()
+    affected = [r.part for r in affected.collect()]
     touched = store.read(parts=affected)
-    kept = touched.where("linked").unionByName(touched.where("not linked").join(failed, keys, "left_anti"))
-    return store.write(kept.unionByName(month.select(*stored.columns)), part, emptied=affected)
+    kept = touched.where("linked").unionByName(touched.where("not linked").join(failed, failed.columns, "left_anti"))
+    return store.write(kept.unionByName(month, allowMissingColumns=True), part, emptied=affected)
 
 
 def snapshot_store_versions(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -52,11 +50,12 @@ def snapshot_store_versions(spark: SparkSession, root: str, folder: str | None =
     ``folder`` keeps the store; by default it is a new one under the shared folder.
     """
     snapshots = read_table(spark, root, "snapshots").withColumn("period", F.col("period").cast("date"))
-    store = VersionedTable(spark, folder or scratch_path(spark, f"snapshot-versions-{uuid.uuid4().hex}"), _schema(snapshots))
+    store = VersionedTable(spark, folder or scratch_path(spark, f"snapshot-versions-{uuid.uuid4().hex}"), schema_of(snapshots))
     master = read_table(spark, root, "properties")
     found = [snapshots.limit(0).select(F.lit(0).cast("long").alias("version"), "sector", "period", F.lit(0).cast("long").alias("rows"), "size")]
     for period in _periods(snapshots):
-        version = add_month(store, snapshots.where(F.col("period") == F.lit(period)), master)
+        failed = M.admission_reason(store.read().where("not linked"), master).where("reason is not null").select("sector", "period", "property_id")
+        version = add_month(store, snapshots.where(F.col("period") == F.lit(period)), failed)
         held = store.read(version).groupBy("sector", "period").agg(F.count("*").alias("rows"), F.sum("size").alias("size"))
         found.append(held.select(F.lit(version).cast("long").alias("version"), "sector", "period", "rows", "size"))
     return reduce(DataFrame.unionByName, found)
@@ -107,7 +106,7 @@ def incremental_history_merge(spark: SparkSession, root: str, folder: str | None
     history = H.sentinel_to_null(read_table(spark, root, "survey_history").select("realid", "propname", "size"))
     snapshots = read_table(spark, root, "snapshots").where("linked").withColumn("period", F.col("period").cast("date"))
     snapshots = snapshots.select("period", F.concat("sector", "entity_id").alias("realid"), "survdate", "propname", "size")
-    store = VersionedTable(spark, folder or scratch_path(spark, f"merged-history-{uuid.uuid4().hex}"), _schema(history))
+    store = VersionedTable(spark, folder or scratch_path(spark, f"merged-history-{uuid.uuid4().hex}"), schema_of(history))
     store.write(history, F.pmod(F.xxhash64("realid"), F.lit(HISTORY_PARTS)).cast("string"))
     found = [snapshots.limit(0).select("period", "realid", *[F.lit(0).cast("long").alias(c) for c in ("changed_rows", "added_rows", "total_rows")])]
     for period in _periods(snapshots):

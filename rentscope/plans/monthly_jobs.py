@@ -26,9 +26,11 @@ from rentscope.plans.entity_rollup import EntityFeed, entity_feed
 from rentscope.plans.feed_linkage import retail_split
 from rentscope.plans.history_checks import assert_constant_structurals
 from rentscope.plans.history_maintenance import assert_can_write, merge_sector
+from rentscope.plans.history_versions import add_month, schema_of
 from rentscope.settings import DEFAULT_PERIOD, SECTORS, Period
 from rentscope.sources import store
 from rentscope.sources.tables import materialize, read_table
+from rentscope.sources.versions import VersionedTable
 
 ENTITY = ["letter", "entity_id"]
 REJECT_COLUMNS = ["letter", "property_id", "stage", "reason"]
@@ -211,27 +213,32 @@ def _earlier(run: CommercialRun) -> DataFrame:
     return run.snapshots.filter(F.col("period") < F.lit(run.period.first_day))
 
 
+def snapshot_store(run: CommercialRun, out_root: str) -> VersionedTable:
+    """The versioned snapshot store of the jobs that write to ``out_root``."""
+    return VersionedTable(run.entities.sparkSession, f"{out_root}/snapshots", schema_of(month_snapshot(run)))
+
+
 def write_commercial(run: CommercialRun, out_root: str) -> None:
     """Store the run: snapshot partitions, the full merged history per sector,
     history export per sector and metro, findings and rejects.
 
-    Nothing is written when a stop condition fails. Delivered snapshots of
-    earlier periods that the store lacks are added to it, and past net-new
-    entities that the property master no longer admits are removed from it.
-    Everything is derived from the delivered history and the stored snapshots
-    up to the run's period, so writing a month again leaves the same files'
-    contents."""
-    spark = run.entities.sparkSession
+    Nothing is written when a stop condition fails. One new version of the
+    snapshot store then takes the month, the delivered snapshots of earlier
+    periods that it lacks, and the removal of past net-new entities that the
+    property master no longer admits. Everything is derived from the delivered
+    history and the stored snapshots up to the run's period, so writing a month
+    again leaves the same contents."""
     listings = run.feed.spaces
     assert_constant_structurals(run.feed.linked.history)
     for letter in SECTORS:
         assert_can_write(store.stop_conditions(listings, run.feed.linked.history, letter))
-    target = f"{out_root}/snapshots"
-    store.write_snapshot(month_snapshot(run), target)
-    stored = store.read_snapshots(spark, target).select("sector", "period").distinct()
-    store.write_snapshot(_earlier(run).join(stored, ["sector", "period"], "left_anti"), target)
-    store.remove_snapshot_rows(spark, target, M.ineligible_rows(store.read_snapshots(spark, target), run.master, run.period))
-    snapshots = store.read_snapshots(spark, target)
+    snapshots = snapshot_store(run, out_root)
+    stored = snapshots.read()
+    missing = _earlier(run).join(stored.select("sector", "period").distinct(), ["sector", "period"], "left_anti")
+    failed = M.ineligible_rows(stored.unionByName(missing, allowMissingColumns=True), run.master, run.period)
+    missing = missing.join(failed, failed.columns, "left_anti")
+    add_month(snapshots, month_snapshot(run).unionByName(missing, allowMissingColumns=True), failed)
+    snapshots = snapshots.read()
     for letter in SECTORS:
         merged = merge_sector(run.feed.linked.history, snapshots, letter, run.period)
         merged.write.mode("overwrite").parquet(f"{out_root}/merged_history/{letter}/{run.period}")

@@ -26,6 +26,8 @@ from rentscope.sources.tables import read_table
 STATE_COLUMNS = ["space_id", "property_id", "loaded_at", "status", "available_size", "ask_min"]
 # Hash buckets of the state table; a batch rewrites only the buckets it touches.
 STATE_BUCKETS = 64
+# Delivery files taken into one batch, since each batch rewrites nearly all buckets.
+FILES_PER_BATCH = 1000
 
 
 def latest_rows(df: DataFrame) -> DataFrame:
@@ -72,18 +74,11 @@ class LatestStateSink:
 LISTINGS_STATE_DDL = "space_id STRING, property_id STRING, loaded_at TIMESTAMP_NTZ, status STRING, available_size DOUBLE, ask_min STRING, bucket INT"
 
 
-def run_latest_state(
-    spark: SparkSession, source_dir: str, state_path: str, checkpoint: str, file_glob: str = "*.parquet", max_files_per_trigger: int = 1
-) -> DataFrame:
-    """Process every delivery file under ``source_dir`` (matching ``file_glob``)
-    into the state table and return the table. Rerunning with the same
+def run_latest_state(spark: SparkSession, source: str, state_path: str, checkpoint: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """Process every delivery file of ``source`` (a Parquet file, or a folder of
+    them) into the state table and return the table. Rerunning with the same
     checkpoint resumes after the last committed batch."""
-    stream = (
-        spark.readStream.schema(LISTINGS_DDL)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_dir)
-    )
+    stream = spark.readStream.schema(LISTINGS_DDL).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
     sink = LatestStateSink(state_path)
     query = (
         stream.select(*STATE_COLUMNS)
@@ -99,7 +94,8 @@ def run_latest_state(
 def listing_stream_latest_state(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Latest state of every space after streaming all listing deliveries."""
     base = work_dir or scratch_path(spark, f"listing-state-{uuid.uuid4().hex}")
-    return run_latest_state(spark, root, f"{base}/state", f"{base}/checkpoint", file_glob="listings.parquet")
+    # As a pattern, since Spark streams a plain path only if it is a folder.
+    return run_latest_state(spark, f"{root.rstrip('/')}/listing[s].parquet", f"{base}/state", f"{base}/checkpoint")
 
 
 def listing_latest_state_batch(spark: SparkSession, root: str) -> DataFrame:

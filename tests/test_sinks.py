@@ -45,15 +45,23 @@ def test_stream_state_equals_batch_state_after_restart_and_replay(spark, small,
     for n, f in enumerate(files):
         (flat / f"delivery{n}.parquet").write_bytes(f.read_bytes())
     state, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
-    first = _rows(S.run_latest_state(spark, str(flat), state, ckpt))
+    first = _rows(S.run_latest_state(spark, str(flat), state, ckpt, max_files_per_trigger=1))
     expected = _rows(S.latest_rows(listings))
     assert first == expected
     # A rerun finds nothing new; replaying the last batch (its commit removed) changes nothing.
-    assert _rows(S.run_latest_state(spark, str(flat), state, ckpt)) == expected
+    assert _rows(S.run_latest_state(spark, str(flat), state, ckpt, max_files_per_trigger=1)) == expected
     commits = sorted((p for p in (Path(ckpt) / "commits").iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
     last = commits[-1]
     last.unlink()
     checksum = last.with_name(f".{last.name}.crc")
     if checksum.exists():
         checksum.unlink()
-    assert _rows(S.run_latest_state(spark, str(flat), state, ckpt)) == expected
+    assert _rows(S.run_latest_state(spark, str(flat), state, ckpt, max_files_per_trigger=1)) == expected
+
+
+def test_stream_reads_tables_in_one_file_and_in_parts(spark, small, tmp_path):
+    listings = spark.read.parquet(f"{small}/listings.parquet")
+    listings.repartition(3).write.parquet(str(tmp_path / "listings.parquet"))
+    expected = _rows(S.latest_rows(listings))
+    assert _rows(S.listing_stream_latest_state(spark, str(tmp_path))) == expected
+    assert _rows(S.listing_stream_latest_state(spark, small)) == expected

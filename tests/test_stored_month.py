@@ -45,7 +45,7 @@ def test_month_can_be_written_again(spark, tables, tmp_path):
     past = [r for r in earlier.collect() if r.linked or (r.sector, r.entity_id) not in failed]
     assert len(first["O"]) == delivered + sum(r.sector == "O" for r in past) + accepted and accepted > 0
     assert failed and len(past) < earlier.count()
-    stored = spark.read.parquet(f"{tmp_path}/snapshots").filter("period < date '2022-07-01'").collect()
+    stored = mj.snapshot_store(run, str(tmp_path)).read().filter("period < date '2022-07-01'").collect()
     assert sorted((r.sector, str(r.period), r.entity_id) for r in stored) == sorted((r.sector, str(r.period), r.entity_id) for r in past)
 
 
