@@ -451,3 +451,40 @@ def append_to_history(history: DataFrame, rows: DataFrame, keys: Sequence[str])
     numbers = {c: F.when(F.col(c) != -1, F.col(c)) for c, kind in history.dtypes if kind in ("double", "bigint", "int")}
     stored = history.withColumns(numbers).select(*rows.columns) if numbers else history.select(*rows.columns)
     return stored.join(rows.select(*keys).distinct(), list(keys), "left_anti").unionByName(rows)
+
+
+def check_unit_types(mix: DataFrame, history: DataFrame, vendor_ids: DataFrame) -> DataFrame:
+    """Unit types of apartments whose vendor data is not accepted, against unit history.
+
+    A property is refused if a vendor delivered rows for it and it is not on the valid
+    vendor list. One row per ``property_id``, ``direct_id`` and ``spacetype`` of its legacy
+    and live rows, if history knows the direct id: ``known`` tells whether history has the
+    type, ``units`` and ``sqftavg`` are those of its newest row there, and
+    ``property_kept`` tells whether any type of the property is known.
+    """
+    rows = normalize_apartment_ids(mix).withColumns({"source": source_kind(), "spacetype": lower_trim("spacetype")})
+    valid = vendor_ids.filter("valid").select(F.col("id").alias("property_id"))
+    refused = rows.filter(F.col("source") == "vendor").select("property_id").distinct().join(valid, "property_id", "left_anti")
+    missing = lambda c: F.when(F.col(c) != -1, F.col(c)).alias(c)
+    known = history.select(F.trim("propertyid").alias("direct_id"), lower_trim("spacetype").alias("spacetype"), "surveydate", missing("units"), missing("sqftavg"))
+    newest = known.groupBy("direct_id", "spacetype").agg(F.max(F.struct("surveydate", "units", "sqftavg")).alias("newest"))
+    own = rows.filter(F.col("source").isin("legacy", SOURCE_LIVE) & F.col("direct_id").startswith("A")).select("property_id", "direct_id", "spacetype").distinct()
+    own = own.join(refused, "property_id", "left_semi").join(known.select("direct_id").distinct(), "direct_id", "left_semi")
+    types = own.join(newest, ["direct_id", "spacetype"], "left").select("property_id", "direct_id", "spacetype", F.col("newest").isNotNull().alias("known"), "newest.units", "newest.sqftavg")
+    kept = types.groupBy("property_id", "direct_id").agg(F.bool_or("known").alias("property_kept"))
+    return types.join(kept, ["property_id", "direct_id"])
+
+
+def keep_known_unit_types(rows: DataFrame, types: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Unit rows without the types that history does not know; known ones take history's units and area.
+
+    ``types`` are the rows of :func:`check_unit_types`. Returns the rows, and (``property_id``,
+    ``reason``) of properties that lost types: 'no_known_unit_type' if none is left.
+    """
+    checked = types.select("property_id", "direct_id", F.col("spacetype").alias("_type"), "known", F.col("units").alias("_units"), F.col("sqftavg").alias("_area"))
+    mine = rows.withColumn("_type", F.when(source_kind().isin("legacy", SOURCE_LIVE), lower_trim("spacetype")))
+    j = mine.join(checked, ["property_id", "direct_id", "_type"], "left").filter(F.coalesce("known", F.lit(True)))
+    kinds = dict(rows.dtypes)
+    kept = j.withColumns({"units": F.coalesce("_units", "units").cast(kinds["units"]), "sqftavg": F.coalesce("_area", "sqftavg").cast(kinds["sqftavg"])}).select(*rows.columns)
+    log = types.filter("not known").select("property_id", F.when(F.col("property_kept"), "unknown_unit_type").otherwise("no_known_unit_type").alias("reason")).distinct()
+    return kept, log

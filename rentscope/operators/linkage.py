@@ -221,7 +221,7 @@ def resolve_geography(props: DataFrame, links: DataFrame, history: DataFrame) ->
     are metcode and subid of the id's newest survey.
     """
     newest = newest_history_rows(history, ["metcode", "subid"]).select(
-        "realid", F.trim("metcode").alias("h_metro"), F.col("subid").cast("bigint").alias("h_sub")
+        "realid", F.trim("metcode").alias("h_metro"), F.when(F.col("subid") != -1, F.col("subid")).cast("bigint").alias("h_sub")
     )
     metros = split_list("metro_options")
     subs = F.transform(split_list("submarket_options"), lambda x: x.try_cast("bigint"))

@@ -138,8 +138,11 @@ def run_unit_mix(spark: SparkSession, root: str, period: "Period | str" = DEFAUL
         F.max("market_rate_units").alias("market_rate_units"),
         F.max("total_units").alias("total_units"),
     )
-    units = A.normalize_apartment_ids(units).join(attrs, "property_id", "left")
-    rows, log = apartment_filters(units, hist, read_table(spark, root, "vendor_ids"), p, units=True)
+    vendor_ids = read_table(spark, root, "vendor_ids")
+    types = A.check_unit_types(units, read_table(spark, root, "unit_history"), vendor_ids)
+    units, unknown = A.keep_known_unit_types(A.normalize_apartment_ids(units), types)
+    rows, log = apartment_filters(units.join(attrs, "property_id", "left"), hist, vendor_ids, p, units=True)
+    log = log.unionByName(unknown.select("property_id", F.lit("unit_types").alias("step"), "reason"))
     hist_geo = A.apartment_history_attributes(hist).select(F.col("_hid").alias("direct_id"), F.col("metro").alias("_hm"), F.col("submarket").alias("_hs"))
     rows = rows.join(hist_geo, "direct_id", "left").withColumns(
         {"metro": F.coalesce(F.col("metro"), F.col("_hm")), "submarket": F.coalesce(F.col("submarket"), F.col("_hs"))}

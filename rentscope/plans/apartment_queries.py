@@ -294,3 +294,26 @@ select trim(propertyid) propertyid, surveydate, lower(trim(spacetype)) spacetype
   case when averagerent <> -1 then averagerent end averagerent, case when vacant <> -1 then vacant end vacant
 from unit_history where propertyid is not null and surveydate is not null
 """
+
+
+def unit_types_absent_from_history(spark: SparkSession, root: str) -> DataFrame:
+    """Unit types of refused vendor properties, and whether unit history knows them."""
+    return A.check_unit_types(*[read_table(spark, root, t) for t in ("unit_mix", "unit_history", "vendor_ids")]).select(
+        "property_id", "direct_id", "spacetype", "known", "units", "sqftavg", "property_kept"
+    )
+
+
+UNIT_TYPES_ABSENT_FROM_HISTORY_SQL = """
+with a as (select nullif(regexp_replace(regexp_replace(trim(direct_id), '^L', 'A'), '-$', ''), '') direct_id, trim(property_id) p,
+    coalesce(nullif(lower(trim(source)), ''), 'live') source, lower(trim(spacetype)) spacetype from unit_mix),
+m as (select direct_id, source, spacetype, coalesce(nullif(p, ''), direct_id) property_id from a),
+refused as (select property_id from m where source = 'vendor' and property_id not in (select id from vendor_ids where valid)),
+h as (select trim(propertyid) direct_id, lower(trim(spacetype)) spacetype, surveydate, nullif(units, -1) units, nullif(sqftavg, -1) sqftavg from unit_history),
+n as (select * from h qualify row_number() over (partition by direct_id, spacetype
+    order by surveydate desc nulls last, units desc nulls last, sqftavg desc nulls last) = 1),
+t as (select distinct property_id, direct_id, spacetype from m where source in ('legacy', 'live') and direct_id like 'A%'
+    and property_id in (select property_id from refused) and direct_id in (select direct_id from h))
+select t.*, n.direct_id is not null known, n.units, n.sqftavg,
+  bool_or(n.direct_id is not null) over (partition by t.property_id, t.direct_id) property_kept
+from t left join n using (direct_id, spacetype)
+"""

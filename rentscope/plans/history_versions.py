@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentscope.functions.dates import reporting_period
 from rentscope.operators import history as H
 from rentscope.operators import maintenance as M
 from rentscope.sources.store import scratch_path
@@ -113,3 +114,50 @@ def incremental_history_merge(spark: SparkSession, root: str, folder: str | None
         report = merge_month(store, snapshots.where(F.col("period") == F.lit(period)))
         found.append(report.select(F.lit(period).alias("period"), "realid", "changed_rows", "added_rows", "total_rows"))
     return reduce(DataFrame.unionByName, found)
+
+
+CODES_SCHEMA = "sector string, column string, value string, period date, n bigint"
+CODE_COLUMNS = ("type2", "status", "surstat", "metcode")
+
+
+def count_codes(history: DataFrame) -> DataFrame:
+    """Rows per sector, code column, value and survey period; the state of a metro counts as a code 'metro|state'."""
+    clean = lambda c: F.when(~F.lower(F.trim(c)).isin("", "--", "none"), F.lower(F.trim(c)))
+    values = {c: clean(c) for c in CODE_COLUMNS} | {"state_by_metro": F.concat(clean("metcode"), F.lit("|"), clean("state"))}
+    codes = F.explode(F.array(*[F.struct(F.lit(name).alias("column"), value.alias("value")) for name, value in values.items()])).alias("code")
+    rows = history.select("sector", reporting_period("survdate").alias("period"), codes)
+    return rows.where("code.value is not null").groupBy("sector", "code.column", "code.value", "period").agg(F.count("*").alias("n"))
+
+
+def new_codes(codes: DataFrame) -> DataFrame:
+    """Every code with the period in which its sector first has it; ``initial`` if there was nothing earlier to compare with."""
+    first = codes.groupBy("sector", "column", "value").agg(F.min(F.struct("period", "n")).alias("first"))
+    start = codes.groupBy("sector").agg(F.min("period").alias("start"))
+    return first.join(start, "sector").select("sector", "column", "value", F.col("first.period").alias("first_period"), "first.n", (F.col("first.period") == F.col("start")).alias("initial"))
+
+
+def record_codes(store: VersionedTable, history: DataFrame) -> int:
+    """Stores the codes of the periods in ``history``, in place of what the store has for them."""
+    return store.write(count_codes(history), part_name("period"))
+
+
+def first_seen_codes(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """When each code of the survey history first appeared, and how often it did then.
+
+    ``folder`` keeps the codes of every period, so that a later month is compared with
+    them alone; by default it is a new one under the shared folder.
+    """
+    store = VersionedTable(spark, folder or scratch_path(spark, f"codes-{uuid.uuid4().hex}"), CODES_SCHEMA)
+    record_codes(store, read_table(spark, root, "survey_history"))
+    return new_codes(store.read())
+
+
+FIRST_SEEN_CODES_SQL = """
+with h as (select sector, date_trunc('month', survdate + (case when day(survdate) > 15 then interval 1 month else interval 0 month end))::date period,
+    lower(trim(type2)) type2, lower(trim(status)) status, lower(trim(surstat)) surstat, lower(trim(metcode)) metcode, lower(trim(state)) state from survey_history),
+c as (unpivot h on type2, status, surstat, metcode into name "column" value "value"),
+v as (select sector, period, "column", "value" from c where "value" not in ('', '--', 'none')
+  union all select sector, period, 'state_by_metro', metcode || '|' || state from h where metcode not in ('', '--', 'none') and state not in ('', '--', 'none')),
+f as (select *, min(period) over (partition by sector, "column", "value") first_period, min(period) over (partition by sector) s from v)
+select sector, "column", "value", first_period, count(*) n, first_period = s initial from f where period = first_period group by all
+"""

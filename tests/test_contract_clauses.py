@@ -17,8 +17,10 @@ from rentscope.operators import maintenance as M
 from rentscope.operators import rollup as R
 from rentscope.plans import history_checks as HC
 from rentscope.plans import history_maintenance as HM
+from rentscope.plans import history_versions as HV
 from rentscope.settings import Period
 from rentscope.sources import store
+from rentscope.sources.versions import VersionedTable
 
 JULY = Period.parse("2022-07")
 
@@ -163,3 +165,35 @@ def test_attributes_follow_the_winner_in_the_contract(spark, small):
     count = lambda a, b, c: a.select(*key, c).exceptAll(b.select(*key, c)).count()
     assert count(before, delivered, "propname") > 0 and count(before, delivered, "year") == 0
     assert count(after, delivered, "city") == 0 and count(after, delivered, "year") > 0
+
+
+def test_unknown_unit_types_leave_the_mix(spark):
+    mix = spark.createDataFrame(
+        [("p1", "A1", "vendor", "1BR", 5, 500.0), ("p1", "A1", None, "1BR", 5, 500.0), ("p1", "A1", "legacy", "Loft", 2, 900.0), ("p2", "A2", "vendor", "1BR", 5, 500.0), ("p2", "A2", None, "Loft", 1, 1.0)],
+        "property_id string, direct_id string, source string, spacetype string, units int, sqftavg double",
+    )
+    history = spark.createDataFrame([("A1", "1br", dt.date(2020, 1, 1), 9.0, 450.0), ("A1", "1br", dt.date(2021, 1, 1), 8.0, -1.0), ("A2", "1br", dt.date(2021, 1, 1), 1.0, 1.0)], "propertyid string, spacetype string, surveydate date, units double, sqftavg double")
+    vendors = spark.createDataFrame([("p2", True)], "id string, valid boolean")
+    kept, log = A.keep_known_unit_types(mix, A.check_unit_types(mix, history, vendors))
+    assert sorted((r.property_id, r.source or "", r.spacetype, r.units, r.sqftavg) for r in kept.collect()) == [
+        ("p1", "", "1BR", 8, 500.0), ("p1", "vendor", "1BR", 5, 500.0), ("p2", "", "Loft", 1, 1.0), ("p2", "vendor", "1BR", 5, 500.0)
+    ]
+    assert [tuple(r) for r in log.collect()] == [("p1", "unknown_unit_type")]
+
+
+def test_missing_submarket_of_history_stays_missing(spark):
+    props = spark.createDataFrame([("p", None, None)], "property_id string, metro_options string, submarket_options string")
+    links = spark.createDataFrame([("p", "O1")], "property_id string, realid string")
+    history = spark.createDataFrame([("O1", dt.date(2021, 1, 1), "NY", -1.0)], "realid string, survdate date, metcode string, subid double")
+    row = L.resolve_geography(props, links, history).first()
+    assert (row.metro, row.submarket) == ("NY", None)
+
+
+def test_months_recorded_one_by_one_give_the_same_new_codes(spark, odd, tmp_path):
+    history = spark.read.parquet(f"{odd}/survey_history.parquet")
+    months = VersionedTable(spark, str(tmp_path / "codes"), HV.CODES_SCHEMA)
+    late = F.col("survdate") >= "2010-01-16"
+    for part in (history.where(~late), history.where(late), history.where(late)):
+        HV.record_codes(months, part)
+    key = lambda df: sorted(map(str, df.collect()))
+    assert key(HV.new_codes(months.read())) == key(HV.first_seen_codes(spark, odd))
