@@ -13,13 +13,18 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from rentscope.contracts import HISTORY_CONTRACT, HISTORY_MISSING_TEXT, StopCondition
+from rentscope.functions.text import blank_to_null
 from rentscope.sources.feed import LISTINGS_DDL
 
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 
 def read_feed_csv(spark: SparkSession, path: str, schema: str = LISTINGS_DDL) -> DataFrame:
     """Headed CSV feed with an explicit schema; only '' is null."""
@@ -57,7 +62,8 @@ def _header(line: str) -> tuple[str, tuple[str, ...]]:
 def read_history_files(spark: SparkSession, directory: str, glob: str = "??.csv") -> DataFrame:
     """Union of the history files in ``directory`` matching ``glob``, aligned
     by column name; columns a file lacks are null. All values are read as
-    text; callers cast them to the sector's column contract."""
+    text, with separators, quotes and line breaks inside them; ``file`` tells
+    where a row comes from. :func:`convert_history` casts them."""
     jvm = spark.sparkContext._jvm
     base = jvm.org.apache.hadoop.fs.Path(directory)
     fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -68,14 +74,44 @@ def read_history_files(spark: SparkSession, directory: str, glob: str = "??.csv"
             groups[_header(_first_line(spark, st.getPath()))].append(st.getPath().toString())
     out = None
     for (sep, names), files in sorted(groups.items()):
-        part = spark.read.option("header", True).option("sep", sep).option("nullValue", "").csv(files)
-        part = part.toDF(*names)
+        part = spark.read.option("header", True).option("sep", sep).option("nullValue", "").option("multiLine", True).option("escape", '"').csv(files)
+        part = part.select("*", "_metadata.file_path").toDF(*names, "file")
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     if out is None:
         raise FileNotFoundError(f"no history files match {glob} under {directory}")
     return out
 
 
+def convert_history(rows: DataFrame, columns: Sequence[str], required: Sequence[str] = ("realid", "survdate")) -> DataFrame:
+    """Text rows cast to the types of the history column contract.
+
+    Text is trimmed, and its spellings of 'missing' are null; so are numbers of -1
+    and a size of 0. Dates are written MM/DD/YYYY. A value that does not convert
+    is null, and ``rescued`` lists its column and its text exactly as written. Stops when
+    a required column is missing from a file.
+    """
+    absent = [c for c in required if c not in rows.columns]
+    partly = rows.groupBy("file").agg(*[F.count(c).alias(c) for c in required]).filter(" or ".join(f"{c} = 0" for c in required)) if not absent else rows.limit(0)
+    if absent or not partly.isEmpty():
+        raise StopCondition(f"history files lack a required column: {absent or [r.file for r in partly.select('file').take(5)]}")
+    typed, rescued = {}, []
+    for c in columns:
+        kind, text = HISTORY_CONTRACT[c].type, F.trim(c)
+        if kind == "string":
+            typed[c] = blank_to_null(c, HISTORY_MISSING_TEXT)
+            continue
+        value = F.when(text.rlike(_NUMBER), text.cast("double")) if kind == "double" else F.try_to_date(text, "MM/dd/yyyy")
+        unknown = text.isNotNull() & ~text.isin(*HISTORY_MISSING_TEXT) & value.isNull()
+        rescued.append(F.when(unknown, F.struct(F.lit(c).alias("column"), F.col(c).alias("text"))))
+        typed[c] = value if kind == "date" else F.when((value != -1) & ((value != 0) if c == "size" else F.lit(True)), value)
+    return rows.select("file", *[value.alias(c) for c, value in typed.items()], F.array_compact(F.array(*rescued)).alias("rescued"))
+
+
+def rescued_values(converted: DataFrame) -> DataFrame:
+    """Every value that did not convert: ``file``, ``column`` and ``text``."""
+    return converted.select("file", F.explode("rescued").alias("r")).select("file", "r.column", "r.text")
+
+
 def read_phase_history_files(spark: SparkSession, directory: str) -> DataFrame:
     """Retail construction-phase files, named PH plus a metro code."""
     return read_history_files(spark, directory, "PH*.csv")
