@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentscope.sources.tables import materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, split_hot: bool = False) -> DataFrame:
     """Returns ``node``, ``component`` for every node that has a link.
 
     ``links`` has the long columns ``u`` and ``v``; the component is the smallest
@@ -17,13 +19,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     grows with the logarithm of the longest chain. Links with a null end and from
     a node to itself are left out.
 
-    The lowest nodes are written out before each join, so that Spark can split the
-    links of a node that has very many.
+    With ``split_hot`` the lowest nodes are written out before each join, so that Spark
+    can split the links of a node that has very many; this takes more jobs.
     """
     links = materialize(_oriented(links))
+    kept = materialize if split_hot else lambda lowest: lowest
     before = None
     while True:
-        links = materialize(_attach_smaller(_attach_larger(links)))
+        links = materialize(_attach_smaller(_attach_larger(links, kept), kept))
         state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == before:
             break
@@ -37,13 +40,13 @@ def _oriented(links: DataFrame) -> DataFrame:
     return links.where("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
 
 
-def _attach_larger(links: DataFrame) -> DataFrame:
+def _attach_larger(links: DataFrame, kept: Callable[[DataFrame], DataFrame]) -> DataFrame:
     both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    lowest = materialize(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low")))
+    lowest = kept(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low")))
     return _oriented(both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("low").alias("v")))
 
 
-def _attach_smaller(links: DataFrame) -> DataFrame:
-    lowest = materialize(links.groupBy("u").agg(F.min("v").alias("low")))
+def _attach_smaller(links: DataFrame, kept: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    lowest = kept(links.groupBy("u").agg(F.min("v").alias("low")))
     moved = links.join(lowest, "u").select(F.col("v").alias("u"), F.col("low").alias("v"))
     return _oriented(moved.union(lowest.select("u", F.col("low").alias("v"))))

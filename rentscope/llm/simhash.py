@@ -142,7 +142,7 @@ def simhash_duplicates(docs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFra
     """
     found = materialize(docs.select("doc_id", "text").mapInArrow(_fingerprinted, "doc_id long, node long"))
     nodes = materialize(found.groupBy("node").agg(F.min("doc_id").alias("first")))
-    linked = connected_components(similar_fingerprints(nodes.select("node"), block_rows)).join(nodes, "node")
+    linked = connected_components(similar_fingerprints(nodes.select("node"), block_rows), split_hot=True).join(nodes, "node")
     lowest = linked.groupBy("component").agg(F.min("first").alias("lowest"))
     linked = linked.join(lowest, "component").select("node", "lowest")
     # Written out, so that Spark can split the copies of one text in the join with all rows.
