@@ -1,4 +1,4 @@
-"""What the survey history shows of each market, quarter by quarter."""
+"""What the survey history shows of each market by quarter, and which of its buildings stand where a property stands."""
 
 from __future__ import annotations
 
@@ -72,3 +72,38 @@ select sector, metcode, quarter, count(*) buildings,
   avg(rent) filter (where before is not null) / nullif(avg(before) filter (where rent is not null), 0) - 1 rent_change
 from c group by all
 """
+
+
+#: Degrees by which a building's coordinates may differ from a property's.
+SAME_PLACE = 0.003
+_CELL = 0.01
+
+
+def match_by_place(properties: DataFrame, history: DataFrame) -> DataFrame:
+    """History buildings that stand where a property stands.
+
+    A building stands where its newest survey has it. Both sides meet in cells of a
+    grid, each property also in the cells next to it that lie within reach.
+    """
+    newest = history.groupBy("realid").agg(F.max("survdate").alias("survdate"))
+    places = history.join(newest, ["realid", "survdate"]).groupBy("realid").agg(F.min(F.struct("x", "y", "propname")).alias("p")).select("realid", "p.*")
+    cell = lambda c, by=0.0: F.floor((F.col(c) + by) / _CELL)
+    reach = lambda c: F.explode(F.sequence(cell(c, -1.1 * SAME_PLACE), cell(c, 1.1 * SAME_PLACE)))
+    near = properties.where("lon is not null and lat is not null").select("property_id", "name", "link_ids", "lon", "lat", reach("lon").alias("cx")).withColumn("cy", reach("lat"))
+    close = lambda a, b: F.abs(F.round(F.col(a) - F.col(b), 6)) <= SAME_PLACE
+    pairs = near.join(places.select("*", cell("x").alias("cx"), cell("y").alias("cy")), ["cx", "cy"]).where(close("lon", "x") & close("lat", "y"))
+    listed = F.array_contains(F.transform(F.split("link_ids", ","), lambda entry: F.trim(entry)), F.col("realid"))
+    return pairs.select("property_id", "realid", (F.lower(F.trim("name")) == F.lower(F.trim("propname"))).alias("same_name"), F.coalesce(listed, F.lit(False)).alias("listed"))
+
+
+def match_buildings_by_place(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of properties and history buildings at one place, to confirm links and to propose missing ones."""
+    return match_by_place(read_table(spark, root, "properties"), read_table(spark, root, "survey_history"))
+
+
+MATCH_BUILDINGS_BY_PLACE_SQL = """
+with h as (select realid, x, y, propname from survey_history qualify row_number() over (partition by realid order by survdate desc, x, y, propname) = 1)
+select property_id, realid, lower(trim(name)) = lower(trim(propname)) same_name,
+  coalesce(list_contains(list_transform(string_split(link_ids, ','), lambda e: trim(e)), realid), false) listed
+from properties join h on abs(round(lon - x, 6)) <= 0.003 and abs(round(lat - y, 6)) <= 0.003
+"""
