@@ -35,6 +35,8 @@ MIN_DIVERGENCE = 0.01
 #: Observations that the next shorter context counts for, and those taken off each count for luck.
 PRIOR = 10.0
 DISCOUNT = 1.0
+#: Rows up to which one task joins the tables of a level; larger tables are shuffled.
+ROWS_IN_ONE_TASK = 500_000
 
 #: Stands for the end of a text; UTF-8 never uses this byte.
 LAST_WORD = bytes([0xFD])
@@ -67,9 +69,9 @@ class CommonWords:
 class BitFilter:
     """Tells which keys a table may have: all that it has, and by chance a few others. Its size is bounded."""
 
-    def __init__(self, keys: DataFrame) -> None:
-        """``keys`` has the column ``key``."""
-        self.last = min(_SLOTS, 1 << (keys.count() // 4).bit_length()) - 1
+    def __init__(self, keys: DataFrame, rows: int) -> None:
+        """``keys`` has the column ``key`` and so many ``rows``."""
+        self.last = min(_SLOTS, 1 << (rows // 4).bit_length()) - 1
         slot, bit = F.col("key").bitwiseAND(F.lit(self.last)), F.expr("shiftleft(1L, cast(shiftrightunsigned(key, 40) & 63 as int))")
         table = keys.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits")).toArrow()
         self.bits = np.zeros(self.last + 1, np.uint64)
@@ -79,6 +81,11 @@ class BitFilter:
         return (self.bits[keys & np.uint64(self.last)] >> ((keys >> np.uint64(40)) & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
+def _gathered(table: DataFrame, rows: int) -> DataFrame:
+    """A table of few rows in one partition: joins between such tables need no shuffle."""
+    return table.coalesce(1) if rows <= ROWS_IN_ONE_TASK else table
+
+
 def _before(runs: np.ndarray) -> np.ndarray:
     """For each position the run that ends one word earlier."""
     return np.concatenate([runs[:1], runs[:-1]])
@@ -176,10 +183,10 @@ def add_level(runs: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFrame
     return level, entries
 
 
-def learn_tree(texts: DataFrame, words: DataFrame, tokens: int, distinct: int) -> tuple[DataFrame, int]:
+def learn_tree(texts: DataFrame, words: DataFrame, tokens: int, distinct: int) -> tuple[DataFrame, int, int]:
     """Grows the tree from all texts where ``learnt`` is true, until no longer context is kept.
 
-    Returns its entries (see :func:`add_level`) and the number of words in its longest runs.
+    Returns its entries (see :func:`add_level`), their number and that of the words in its longest runs.
     """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,15 +196,21 @@ def learn_tree(texts: DataFrame, words: DataFrame, tokens: int, distinct: int) -
     level = words.where(F.col("n") >= MIN_FOLLOWING).select("word", "n").mapInArrow(hashed, "key long, n long")
     level = materialize(level.withColumn("chance", F.log10((F.col("n") + 0.5) / (tokens + 0.5 * (distinct + 1)))))
     source, read, size, groups = texts.where("learnt").select("text"), _read_texts, 2, tokens // _GROUP_TOKENS + 1
-    often, found = BitFilter(level), []
+    rows = level.count()
+    level = _gathered(level, rows)
+    often, found, total = BitFilter(level, rows), [], 0
     wanted = lambda context, shorter, inner, often=often: often(context) & often(shorter)
     while True:
         runs = materialize(count_runs(source, read, size, wanted, groups))
-        level, entries = add_level(runs, level)
-        if entries.isEmpty():
-            return materialize(reduce(DataFrame.unionByName, found, entries)), size - 1
+        rows = runs.count()
+        level, entries = add_level(_gathered(runs, rows), level)
+        kept_rows = entries.count()
+        if not kept_rows:
+            return materialize(reduce(DataFrame.unionByName, found, entries)), total, size - 1
+        entries = _gathered(entries, kept_rows)
         found.append(entries)
-        often, kept = BitFilter(level), BitFilter(entries)
+        total += kept_rows
+        often, kept = BitFilter(level, rows), BitFilter(entries, kept_rows)
         if size == 2:
             source, read = materialize(_repeated(source, often)), _read_repeated
         # A run counts if its last word may get a chance, or if it may be a context itself.
@@ -225,9 +238,9 @@ def _hashes(words: pa.Array) -> np.ndarray:
     return span_hashes(running_sums(texts.data), texts.bounds[:-1], texts.bounds[1:])
 
 
-def _look_up(docs: DataFrame, common: CommonWords, entries: DataFrame, longest: int) -> DataFrame:
+def _look_up(docs: DataFrame, common: CommonWords, entries: DataFrame, rows: int, longest: int) -> DataFrame:
     """Sums over each document but for the frequencies of its rare words and the rarer entries of the tree, which are listed with their number."""
-    may_have = BitFilter(entries)
+    may_have = BitFilter(entries, rows)
     sizes = entries.groupBy("n").count().orderBy(F.desc("n")).toArrow()
     fitting = int(np.searchsorted(np.cumsum(sizes["count"].to_numpy()), LOOKED_UP, "right"))
     least = sizes["n"][fitting - 1].as_py() if fitting else None
@@ -303,8 +316,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     if not len(table):  # no documents
         table = pa.table({"word": pa.array([LAST_WORD]), "n": pa.array([0])})
     common = CommonWords(table["word"].chunk(0), table["n"].to_numpy(), tokens, distinct)
-    entries, longest = learn_tree(texts, words, tokens, distinct)
-    found = materialize(_look_up(texts, common, entries, longest).withColumn("row", F.monotonically_increasing_id()))
+    entries, rows, longest = learn_tree(texts, words, tokens, distinct)
+    found = materialize(_look_up(texts, common, entries, rows, longest).withColumn("row", F.monotonically_increasing_id()))
 
     rare = found.select("row", F.explode(F.arrays_zip("words", "counts")).alias("w")).select("row", F.col("w.words").alias("word"), F.col("w.counts").alias("count"))
     chance = F.log10((F.col("n") + 0.5) / (tokens + 0.5 * (distinct + 1)))

@@ -5,6 +5,9 @@ import random
 import zlib
 from collections import Counter
 
+import pytest
+
+from rentscope.llm import suffix_tree_lm
 from rentscope.llm.suffix_tree_lm import score_texts
 
 
@@ -60,3 +63,11 @@ def test_odd_rows(odd_docs, no_docs):
     assert len(found) == odd_docs.count()
     assert all(r.n_tokens == 1 and r.score < 0 for r in found if r.doc_id in (1, 2, 3))
     assert score_texts(no_docs).count() == 0
+
+
+def test_levels_joined_in_one_task_or_shuffled(spark, monkeypatch):
+    rnd = random.Random(9)
+    docs = spark.createDataFrame([(i, " ".join([*_filler(rnd, 30), "a b c d" if i % 2 else "b b c e"])) for i in range(300)], "doc_id long, text string")
+    gathered = {r.doc_id: r.score for r in score_texts(docs).collect()}
+    monkeypatch.setattr(suffix_tree_lm, "ROWS_IN_ONE_TASK", 0)
+    assert {r.doc_id: r.score for r in score_texts(docs).collect()} == pytest.approx(gathered)
