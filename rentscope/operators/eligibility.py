@@ -78,20 +78,21 @@ def filter_space_types(rows: DataFrame, preset: SectorPreset) -> tuple[DataFrame
     return flagged, emptied
 
 
-def null_double_sublets(rows: DataFrame, props: DataFrame) -> DataFrame:
-    """Null all availability of a property listing both direct and sublease
-    space whose total exceeds its size (the latest row's size)."""
+def double_sublets(rows: DataFrame, props: DataFrame) -> DataFrame:
+    """Properties listing both direct and sublease space whose total exceeds
+    their size (the latest row's size): (property_id, total)."""
     per = rows.groupBy("property_id").agg(
         F.count_if(F.col("is_sublease").eqNullSafe(True)).alias("_sub"),
         F.count_if(F.col("is_sublease").eqNullSafe(False)).alias("_dir"),
-        F.sum("available_size").alias("_total"),
-    )
-    sized = per.join(props.select("property_id", F.col("size").alias("_size")), "property_id", "left")
-    bad = sized.select(
-        "property_id",
-        F.coalesce((F.col("_sub") > 0) & (F.col("_dir") > 0) & (F.col("_total") > F.col("_size")), F.lit(False)).alias("flagged"),
+        F.sum("available_size").alias("total"),
     )
-    j = rows.join(bad, "property_id", "left").withColumn("flagged", _true("flagged"))
+    sized = per.join(props.select("property_id", F.col("size").alias("_size")), "property_id")
+    return sized.filter((F.col("_sub") > 0) & (F.col("_dir") > 0) & (F.col("total") > F.col("_size"))).select("property_id", "total")
+
+
+def null_double_sublets(rows: DataFrame, props: DataFrame) -> DataFrame:
+    """Null all availability of the properties in ``double_sublets``."""
+    j = rows.join(double_sublets(rows, props).select("property_id", F.lit(True).alias("flagged")), "property_id", "left").withColumn("flagged", _true("flagged"))
     return j.withColumn("available", F.when(F.col("flagged"), F.lit(None).cast("double")).otherwise(F.col("available_size")))
 
 

@@ -14,7 +14,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from rentscope.functions.text import clean_code
 from rentscope.operators import eligibility as E
 from rentscope.operators import history as H
 from rentscope.operators import linkage as L
@@ -22,6 +24,7 @@ from rentscope.operators import maintenance as M
 from rentscope.operators import quality as Q
 from rentscope.operators import rollup as R
 from rentscope.operators import sizing as Z
+from rentscope.operators.common import first_per_key
 from rentscope.plans.entity_rollup import EntityFeed, entity_feed
 from rentscope.plans.feed_linkage import retail_split
 from rentscope.plans.history_checks import assert_constant_structurals
@@ -48,6 +51,7 @@ class CommercialRun:
     #: Delivered snapshots and property master; what is merged into history needs them.
     snapshots: DataFrame | None = None
     master: DataFrame | None = None
+    geo: DataFrame | None = None
 
 
 def _rejects(df: DataFrame, stage: str) -> DataFrame:
@@ -99,6 +103,55 @@ def eligible_spaces(ef: EntityFeed, geo: DataFrame) -> tuple[DataFrame, DataFram
     return spaces, rejects
 
 
+def leased_spaces(ef: EntityFeed, rejects: DataFrame) -> DataFrame:
+    """One fully leased space for each property that is the only one linked to its
+    history id, belongs to the sector, and lists only space of other sectors that
+    does not fill it. Properties rejected for anything but their spaces get none."""
+    lp = ef.linked
+    sole = lp.links.filter(F.col("realid").isNotNull()).groupBy("realid").agg(F.count("*").alias("_n")).filter("_n = 1").select("realid")
+    props = (
+        lp.props.join(lp.links.select("property_id", "realid", "ambiguous"), "property_id")
+        .join(sole, "realid", "left_semi")
+        .join(rejects.filter(F.col("stage") != "space_type").select("property_id"), "property_id", "left_anti")
+    )
+    category = clean_code("category")
+    parts = []
+    for letter, preset in SECTORS.items():
+        fits = category.isin(*preset.categories) | (category == "mixed_use") & (F.col(preset.use_size) > 0)
+        own = props.filter((F.col("letter") == letter) & fits).select("property_id", "realid", "ambiguous", "size")
+        parts.append(E.infer_leased_rows(ef.screened.filter(F.col("letter") == letter), own, preset))
+    leased = reduce(DataFrame.unionByName, parts).select("space_id", "property_id", "space_type", "is_sublease", "available", "leased_size")
+    # What a space has from its property is the same in all of the property's spaces.
+    shared = ["letter", "realid", "entity_id", "linked", "metcode", "subid", "subtype", "property_anchor"]
+    known = ef.screened.groupBy("property_id").agg(*[F.max(c).alias(c) for c in [*shared, "survey_date"]])
+    return leased.join(known, "property_id").withColumn("space_anchor", (F.col("letter") == "R") & F.coalesce("property_anchor", F.lit(False)))
+
+
+def month_spaces(ef: EntityFeed, geo: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The spaces that the month rolls up, the property rejects so far, and findings.
+
+    These are the eligible spaces and the inferred leased ones. Availability is
+    nulled where the same space seems to be listed directly and for sublease.
+    """
+    spaces, rejects = eligible_spaces(ef, geo)
+    rejects = materialize(rejects)
+    leased = materialize(leased_spaces(ef, rejects))
+    double = materialize(E.double_sublets(ef.screened, ef.linked.props))
+    twice = F.col("_twice").isNotNull()
+    spaces = (
+        spaces.join(double.select("property_id", F.lit(True).alias("_twice")), "property_id", "left")
+        .withColumn("available", F.when(~twice, F.col("available")))
+        .drop("_twice")
+        .unionByName(leased, allowMissingColumns=True)
+    )
+    findings = (
+        double.join(ef.linked.keys.select("property_id", "entity_id"), "property_id")
+        .join(ef.linked.props.select("property_id", "letter"), "property_id")
+        .select("letter", "entity_id", F.lit(None).cast("string").alias("space_id"), F.lit("double_sublet").alias("rule"), F.col("total").alias("value"), F.lit("null_value").alias("action"))
+    )
+    return materialize(spaces), rejects.join(leased.select("property_id"), "property_id", "left_anti").select(*REJECT_COLUMNS), findings
+
+
 def entity_rows(ef: EntityFeed, spaces: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Roll eligible spaces up to one row per entity with its attributes.
 
@@ -167,8 +220,8 @@ def run_commercial(spark: SparkSession, root: str, period: "Period | str" = DEFA
     """The month's commercial run for all three sectors."""
     ef = entity_feed(spark, root, period)
     history = ef.linked.history
-    spaces, rejects = eligible_spaces(ef, read_table(spark, root, "geo"))
-    spaces = materialize(spaces)
+    geo = read_table(spark, root, "geo")
+    spaces, rejects, double = month_spaces(ef, geo)
     e, m2o_rejects, collapsed = entity_rows(ef, spaces)
     e = materialize(e)
     newest = Q.newest_history(history)
@@ -184,10 +237,14 @@ def run_commercial(spark: SparkSession, root: str, period: "Period | str" = DEFA
     space_findings = ef.findings.join(ef.screened.select("space_id", "letter", "entity_id"), "space_id").select(
         "letter", "entity_id", "space_id", F.col("metric").alias("rule"), "value", "action"
     )
-    findings = space_findings.unionByName(_entity_findings(entity_findings))
+    outdated = R.check_outdated_listings(ef.screened, R.history_totals(history), e.select(*ENTITY, "direct", "sublet"))
+    outdated = outdated.join(ef.screened.select("space_id", "letter"), "space_id").select(
+        "letter", "entity_id", "space_id", F.lit("outdated_listing").alias("rule"), F.col("history_total").alias("value"), F.lit("flag").alias("action")
+    )
+    findings = space_findings.unionByName(_entity_findings(entity_findings)).unionByName(double).unionByName(outdated)
     all_rejects = rejects.unionByName(m2o_rejects).unionByName(dropped_props)
     return CommercialRun(
-        ef.period, ef, materialize(checked), all_rejects, findings, collapsed, read_table(spark, root, "snapshots"), read_table(spark, root, "properties")
+        ef.period, ef, materialize(checked), all_rejects, findings, collapsed, read_table(spark, root, "snapshots"), read_table(spark, root, "properties"), geo
     )
 
 
@@ -209,6 +266,27 @@ def month_snapshot(run: CommercialRun) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
+def construction_snapshot(run: CommercialRun, earlier: DataFrame, schema: StructType | None = None) -> DataFrame:
+    """Snapshot rows of recently completed buildings that the property master has and the feed lacks.
+
+    Buildings in ``earlier`` snapshots or in the survey history are not new. Those that
+    later months would remove again as ineligible are left out. ``schema`` is that of the
+    month's other snapshot rows, unless given.
+    """
+    known = materialize(M.suppress_known_buildings(run.master, run.feed.linked.history))
+    decided = earlier.select("sector", "property_id").unionByName(run.feed.linked.props.select(F.col("letter").alias("sector"), "property_id"))
+    parts = []
+    for letter in SECTORS:
+        present = decided.filter(F.col("sector") == letter).select("property_id").distinct()
+        admitted = M.select_new_construction(run.master, known, present, run.geo, letter, run.period).filter(F.col("reason").isNull())
+        parts.append(M.synthesize_construction_rows(admitted, run.master, letter, run.period))
+    rows = reduce(DataFrame.unionByName, parts).withColumns({"period": F.lit(run.period.first_day), "linked": F.lit(False)})
+    types = {f.name: f.dataType for f in schema or month_snapshot(run).schema}
+    rows = rows.select(*[F.col(c).cast(types[c]).alias(c) for c in rows.columns if c in types])
+    eligible = M.admission_reason(rows, run.master).filter(F.col("reason").isNull()).select(*rows.columns)
+    return first_per_key(eligible, ["sector", "entity_id"], ["property_id"])
+
+
 def _earlier(run: CommercialRun) -> DataFrame:
     return run.snapshots.filter(F.col("period") < F.lit(run.period.first_day))
 
@@ -236,8 +314,11 @@ def write_commercial(run: CommercialRun, out_root: str) -> None:
     stored = snapshots.read()
     missing = _earlier(run).join(stored.select("sector", "period").distinct(), ["sector", "period"], "left_anti")
     failed = M.ineligible_rows(stored.unionByName(missing, allowMissingColumns=True), run.master, run.period)
+    before = stored.filter(F.col("period") < F.lit(run.period.first_day)).unionByName(_earlier(run), allowMissingColumns=True)
+    built = materialize(construction_snapshot(run, before))
     missing = missing.join(failed, failed.columns, "left_anti")
-    add_month(snapshots, month_snapshot(run).unionByName(missing, allowMissingColumns=True), failed)
+    month = month_snapshot(run).unionByName(built, allowMissingColumns=True)
+    add_month(snapshots, month.unionByName(missing, allowMissingColumns=True), failed)
     snapshots = snapshots.read()
     for letter in SECTORS:
         merged = merge_sector(run.feed.linked.history, snapshots, letter, run.period)
@@ -280,7 +361,8 @@ def commercial_monthly_update(spark: SparkSession, root: str, period: "Period |
         write_commercial(run, output)
         merged = {letter: spark.read.parquet(f"{output}/merged_history/{letter}/{run.period}") for letter in SECTORS}
     else:
-        snapshots = materialize(M.eligible_snapshots(_earlier(run).unionByName(month_snapshot(run), allowMissingColumns=True), run.master, run.period))
+        month = month_snapshot(run).unionByName(construction_snapshot(run, _earlier(run)), allowMissingColumns=True)
+        snapshots = materialize(M.eligible_snapshots(_earlier(run).unionByName(month, allowMissingColumns=True), run.master, run.period))
         merged = {letter: merge_sector(run.feed.linked.history, snapshots, letter, run.period) for letter in SECTORS}
     return reduce(DataFrame.unionByName, [rows.withColumn("sector", F.lit(letter)) for letter, rows in merged.items()])
 

@@ -39,11 +39,12 @@ def test_month_can_be_written_again(spark, tables, tmp_path):
     assert {letter: _stored(spark, tmp_path, letter) for letter in "OIR"} == first
     delivered = H.sector_rows(spark.read.parquet(f"{tables}/survey_history.parquet"), "O").count()
     accepted = run.entities.filter("letter = 'O'").count()
+    built = mj.construction_snapshot(run, spark.read.parquet(f"{tables}/snapshots.parquet").filter("period < date '2022-07-01'")).filter("sector = 'O'").count()
     snapshots = spark.read.parquet(f"{tables}/snapshots.parquet")
     earlier = snapshots.filter("period < date '2022-07-01'")
     failed = {(r.sector, r.entity_id) for r in M.revalidate_snapshots(snapshots, spark.read.parquet(f"{tables}/properties.parquet"), Period.parse("2022-07")).collect()}
     past = [r for r in earlier.collect() if r.linked or (r.sector, r.entity_id) not in failed]
-    assert len(first["O"]) == delivered + sum(r.sector == "O" for r in past) + accepted and accepted > 0
+    assert len(first["O"]) == delivered + sum(r.sector == "O" for r in past) + accepted + built and accepted > 0
     assert failed and len(past) < earlier.count()
     stored = mj.snapshot_store(run, str(tmp_path)).read().filter("period < date '2022-07-01'").collect()
     assert sorted((r.sector, str(r.period), r.entity_id) for r in stored) == sorted((r.sector, str(r.period), r.entity_id) for r in past)
