@@ -86,6 +86,11 @@ def _gathered(table: DataFrame, rows: int) -> DataFrame:
     return table.coalesce(1) if rows <= ROWS_IN_ONE_TASK else table
 
 
+def _release(table: DataFrame) -> None:
+    """Lets Spark delete shuffles and checkpoints that nothing uses any more: it does so only after the JVM has collected garbage."""
+    table.sparkSession.sparkContext._jvm.System.gc()
+
+
 def _before(runs: np.ndarray) -> np.ndarray:
     """For each position the run that ends one word earlier."""
     return np.concatenate([runs[:1], runs[:-1]])
@@ -211,6 +216,7 @@ def learn_tree(texts: DataFrame, words: DataFrame, tokens: int, distinct: int) -
         found.append(entries)
         total += kept_rows
         often, kept = BitFilter(level, rows), BitFilter(entries, kept_rows)
+        _release(level)
         if size == 2:
             source, read = materialize(_repeated(source, often)), _read_repeated
         # A run counts if its last word may get a chance, or if it may be a context itself.
@@ -317,6 +323,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
         table = pa.table({"word": pa.array([LAST_WORD]), "n": pa.array([0])})
     common = CommonWords(table["word"].chunk(0), table["n"].to_numpy(), tokens, distinct)
     entries, rows, longest = learn_tree(texts, words, tokens, distinct)
+    _release(entries)
     found = materialize(_look_up(texts, common, entries, rows, longest).withColumn("row", F.monotonically_increasing_id()))
 
     rare = found.select("row", F.explode(F.arrays_zip("words", "counts")).alias("w")).select("row", F.col("w.words").alias("word"), F.col("w.counts").alias("count"))
