@@ -138,3 +138,22 @@ def test_resolve_links_single_candidates_claim_first(spark):
     got = {r.property_id: (r.realid, r.ambiguous) for r in L.resolve_links(df, history).collect()}
     # b finds both candidates claimed (O1 by a single candidate, O2 by a direct id) and takes its first.
     assert got == {"a": ("O1", False), "b": ("O1", True), "c": ("O2", False), "d": (None, False)}
+
+
+def test_rows_without_direct_id_are_cleared_in_several_tasks(spark):
+    rows = [(f"p{i}", None) for i in range(100)] + [("p1", "O1"), ("p2", "O1"), ("p3", "O2")]
+    listings = spark.createDataFrame(rows, "property_id string, direct_id string")
+    shared = spark.createDataFrame([("O1", True)], "direct_id string, cleared boolean")
+    held = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in held}
+    try:
+        for k, v in held.items():
+            spark.conf.set(k, v)
+        out = L.clear_direct_ids(listings, shared).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(out) == len(rows)
+    assert sorted(r.property_id for r in out if r.direct_id_cleared) == ["p1", "p2"]
+    assert [r.property_id for r in out if r.direct_id] == ["p3"]
+    assert len({r.task for r in out if not r.direct_id_cleared and r.direct_id is None}) > 4
