@@ -71,3 +71,11 @@ def test_levels_joined_in_one_task_or_shuffled(spark, monkeypatch):
     gathered = {r.doc_id: r.score for r in score_texts(docs).collect()}
     monkeypatch.setattr(suffix_tree_lm, "ROWS_IN_ONE_TASK", 0)
     assert {r.doc_id: r.score for r in score_texts(docs).collect()} == pytest.approx(gathered)
+
+
+def test_no_lists_of_single_documents_are_stored(spark, monkeypatch):
+    stored, keep = [], suffix_tree_lm.materialize
+    monkeypatch.setattr(suffix_tree_lm, "materialize", lambda table: stored.append(table.dtypes) or keep(table))
+    docs = spark.createDataFrame([(i, f"a b c word{i}") for i in range(30)], "doc_id long, text string")
+    assert score_texts(docs).count() == 30
+    assert stored and not [kind for table in stored for _, kind in table if kind.startswith("array")]
