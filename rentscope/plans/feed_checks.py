@@ -101,7 +101,7 @@ def admit_net_new(spark: SparkSession, root: str, sector_letter: str = "O", peri
     p = Period.parse(period)
     preset = sector(sector_letter)
     lp = link_properties(_month_rows(spark, root, p), read_table(spark, root, "survey_history"), preset.letter)
-    geo = L.resolve_geography(lp.props, lp.links, lp.history)
+    geo = L.resolve_geography(lp.props, lp.links, lp.newest)
     unlinked = lp.props.drop("metro", "submarket").join(lp.links.filter(F.col("realid").isNull()).select("property_id"), "property_id")
     return E.admit_net_new(unlinked.join(geo, "property_id", "left"), read_table(spark, root, "geo"), preset, p)
 

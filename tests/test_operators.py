@@ -157,3 +157,31 @@ def test_rows_without_direct_id_are_cleared_in_several_tasks(spark):
     assert sorted(r.property_id for r in out if r.direct_id_cleared) == ["p1", "p2"]
     assert [r.property_id for r in out if r.direct_id] == ["p3"]
     assert len({r.task for r in out if not r.direct_id_cleared and r.direct_id is None}) > 4
+
+
+def test_rows_without_history_id_are_joined_in_several_tasks(spark):
+    rows = spark.createDataFrame([(f"p{i}", None) for i in range(100)] + [("p100", "O1"), ("p101", "O2")], "property_id string, realid string")
+    facts = spark.createDataFrame([("O1", 5.0)], "realid string, phase double")
+    held = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in held}
+    history = facts.withColumn("survdate", F.current_date())
+    links = rows.withColumns({"ambiguous": F.lit(False), "method": F.lit("single")})
+    try:
+        for k, v in held.items():
+            spark.conf.set(k, v)
+        out = L.assign_entity_keys(links, history).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(out) == 102
+    assert {r.property_id: r.phase for r in out if r.linked} == {"p100": 5.0, "p101": 0.0}
+    assert len({r.task for r in out if not r.linked}) > 4
+
+
+def test_newest_surveys_stand_for_the_whole_history(spark):
+    rows = [("O1", 1, "b"), (" O1", 3, "d"), ("O1 ", 3, "c"), ("O2", 2, None), ("O3", None, "x"), (None, 9, "y")]
+    history = spark.createDataFrame(rows, "realid string, day int, address string").select("realid", F.date_add(F.lit("2022-01-01").cast("date"), F.col("day")).alias("survdate"), "address")
+    newest = L.newest_surveys(history, ["address"])
+    assert newest.count() == 4
+    for of in (lambda h: L.newest_history_rows(h, ["address"]), L.history_ids):
+        assert sorted(map(str, of(newest).collect())) == sorted(map(str, of(history).collect()))
