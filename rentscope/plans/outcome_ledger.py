@@ -40,11 +40,12 @@ def sector_failures(rows: DataFrame, history: DataFrame, period: Period) -> tupl
     failures, findings = [], []
     for letter, preset in SECTORS.items():
         linked = link_properties(rows, history, letter)
-        link = L.diagnose_unlinked(linked.props, linked.links, history, period.year).where("reason != 'recent_construction'")
+        link = L.diagnose_unlinked(linked.props, linked.links, linked.newest, period.year).where("reason != 'recent_construction'")
         _, emptied = E.filter_space_types(rows, preset)
         later = competitive.join(emptied.withColumnRenamed("reason", "emptied"), "property_id", "left").select("property_id", F.coalesce("reason", "emptied").alias("later"))
         found = later.join(link.withColumnRenamed("reason", "link"), "property_id", "left")
-        failures.append(found.select("property_id", F.lit(preset.name).alias("sector"), F.col("link").alias("linked_failure"), F.when(F.col("link").isNull(), F.col("later")).alias("later_failure")))
+        # Stored for each sector; in one go, every task would sort and join for all three at once.
+        failures.append(materialize(found.select("property_id", F.lit(preset.name).alias("sector"), F.col("link").alias("linked_failure"), F.when(F.col("link").isNull(), F.col("later")).alias("later_failure"))))
         status = lower_trim("building_status")
         kinds = F.array_compact(F.array(F.when(F.col("ambiguous"), "several_links"), F.when(F.col("realid").isNotNull() & (status != "") & (status != "existing"), "linked_unfinished")))
         findings.append(linked.props.select("property_id", "building_status").join(linked.links, "property_id").select("property_id", F.lit(preset.name).alias("sector"), "realid", F.explode(kinds).alias("finding")))

@@ -8,7 +8,8 @@ from rentscope.operators import eligibility as E
 from rentscope.operators import linkage as L
 from rentscope.plans import feed_linkage as FL
 from rentscope.plans import outcome_ledger as OL
-from rentscope.settings import SECTORS
+from rentscope.settings import SECTORS, Period
+from rentscope.sources.tables import read_table
 
 
 def test_vote_of_three_sectors(spark):
@@ -43,3 +44,9 @@ def test_ledger_follows_the_steps_and_keeps_other_months(spark, small, tmp_path)
     assert {r.finding for r in findings.read().select("finding").distinct().collect()} <= {"several_links", "linked_unfinished"}
     shares = OL.outcome_counts(outcomes.read()).groupBy("period").agg(F.sum("share").alias("s")).collect()
     assert len(shares) == 2 and all(abs(r.s - 1) < 1e-9 for r in shares)
+
+
+def test_no_task_joins_for_all_sectors_at_once(spark, small):
+    period = Period.parse("2022-07")
+    failures, _ = OL.sector_failures(FL._month_rows(spark, small, period), read_table(spark, small, "survey_history"), period)
+    assert "Join" not in failures._jdf.queryExecution().optimizedPlan().toString()
