@@ -70,7 +70,7 @@ def eligible_spaces(ef: EntityFeed, geo: DataFrame) -> tuple[DataFrame, DataFram
     admission) and 'space_type' (no listing of the sector's space types).
     """
     lp, p = ef.linked, ef.period
-    diag = L.diagnose_unlinked(lp.props, lp.links, lp.history, p.year)
+    diag = L.diagnose_unlinked(lp.props, lp.links, lp.newest, p.year)
     link_rejects = _rejects(diag.filter(F.col("reason") != "recent_construction").join(lp.props.select("property_id", "letter"), "property_id"), "link")
     comp = E.competitive_reason(lp.props, ef.screened).join(lp.props.select("property_id", "letter"), "property_id")
     geo_p = ef.screened.select("property_id", F.col("metcode").alias("metro"), F.col("subid").alias("submarket")).distinct()
@@ -158,7 +158,7 @@ def entity_rows(ef: EntityFeed, spaces: DataFrame) -> tuple[DataFrame, DataFrame
     Returns (entities, many-to-one rejects, collapse table).
     """
     lp = ef.linked
-    hist = Z.history_sizes(lp.history)
+    hist = Z.history_sizes(lp.newest)
     props = (
         lp.props.join(lp.links.select("property_id", "realid", "method"), "property_id")
         .join(lp.keys.select("property_id", "entity_id", "phase"), "property_id")
@@ -224,14 +224,14 @@ def run_commercial(spark: SparkSession, root: str, period: "Period | str" = DEFA
     spaces, rejects, double = month_spaces(ef, geo)
     e, m2o_rejects, collapsed = entity_rows(ef, spaces)
     e = materialize(e)
-    newest = Q.newest_history(history)
+    # The checks and their findings read these several times.
+    newest = materialize(Q.newest_history(ef.linked.newest))
     checked, cross = Q.check_cross_fields(e)
     ranged = Q.check_ranges(checked, ef.ranges)
     checked, structure = Q.check_structure(checked, newest)
     checked, totals = Q.check_size_totals(checked, newest)
-    latest = H.latest_observation(H.sentinel_to_null(history), ("avail", "avrent", "op_exp", "re_tax", "lse_term", "g_n"), text_metrics=("g_n",))
-    checked, drift = Q.check_drift(checked, latest, ef.period)
-    entity_findings = cross.unionByName(ranged).unionByName(structure).unionByName(totals).unionByName(drift)
+    checked, drift = Q.check_drift(checked, ef.latest, ef.period)
+    entity_findings = materialize(cross.unionByName(ranged).unionByName(structure).unionByName(totals).unionByName(drift))
     dropped = entity_findings.filter(F.col("action") == "drop_row").select(*ENTITY).distinct()
     dropped_props = e.join(dropped, ENTITY).select("letter", "property_id", F.lit("entity_checks").alias("stage"), F.lit("structure").alias("reason"))
     space_findings = ef.findings.join(ef.screened.select("space_id", "letter", "entity_id"), "space_id").select(
@@ -396,13 +396,13 @@ def check_ranges(spark: SparkSession, root: str, period: "Period | str" = DEFAUL
 def check_structure(spark: SparkSession, root: str, period: "Period | str" = DEFAULT_PERIOD) -> DataFrame:
     """Structural disagreements of linked entities with their newest history row."""
     run, e = _checked(spark, root, period)
-    return Q.check_structure(e, Q.newest_history(run.feed.linked.history))[1]
+    return Q.check_structure(e, Q.newest_history(run.feed.linked.newest))[1]
 
 
 def check_size_totals(spark: SparkSession, root: str, period: "Period | str" = DEFAULT_PERIOD) -> DataFrame:
     """Entities dropped for retail parts missing the total or unexplained availability."""
     run, e = _checked(spark, root, period)
-    return Q.check_size_totals(e, Q.newest_history(run.feed.linked.history))[1]
+    return Q.check_size_totals(e, Q.newest_history(run.feed.linked.newest))[1]
 
 
 def check_drift(spark: SparkSession, root: str, period: "Period | str" = DEFAULT_PERIOD) -> DataFrame:

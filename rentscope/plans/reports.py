@@ -17,7 +17,7 @@ from rentscope.operators import maintenance as M
 from rentscope.operators.common import first_per_key
 from rentscope.plans.monthly_jobs import CommercialRun, run_commercial
 from rentscope.settings import DEFAULT_PERIOD, Period
-from rentscope.sources.tables import month_feed, read_table
+from rentscope.sources.tables import materialize, month_feed, read_table
 
 # Stages in order of priority when one property has several rejects.
 STAGE_PRIORITY = ("entity_checks", "many_to_one", "space_type", "competitive", "net_new", "link")
@@ -149,7 +149,7 @@ def sector_reject_consolidation(spark: SparkSession, root: str, period: "Period
 def disposition(run: CommercialRun, universe: DataFrame) -> DataFrame:
     """First outcome per feed property of the run."""
     lp = run.feed.linked
-    hist_ids = L.history_ids(lp.history).select(F.col("realid").alias("_id"), F.lit(True).alias("_live"))
+    hist_ids = L.history_ids(lp.newest).select(F.col("realid").alias("_id"), F.lit(True).alias("_live"))
     entries = lp.props.select("property_id", "letter", F.explode(split_list("link_ids_raw")).alias("_id")).unionByName(
         lp.props.filter(F.col("direct_id_raw").isNotNull()).select("property_id", "letter", F.col("direct_id_raw").alias("_id"))
     )
@@ -199,7 +199,7 @@ def find_unaccounted(spark: SparkSession, root: str, period: "Period | str" = DE
     lp = run.feed.linked
     published = published_properties(run).select("property_id")
     rejected = run.rejects.select("property_id")
-    recent = L.diagnose_unlinked(lp.props, lp.links, lp.history, p.year).filter(F.col("reason") == "recent_construction").select("property_id")
+    recent = L.diagnose_unlinked(lp.props, lp.links, lp.newest, p.year).filter(F.col("reason") == "recent_construction").select("property_id")
     props = lp.props.select("property_id").join(published, "property_id", "left_anti").join(rejected, "property_id", "left_anti")
     props = props.join(recent, "property_id", "left_anti").select(F.lit("property").alias("kind"), F.col("property_id").alias("id"))
     out = None
@@ -221,7 +221,7 @@ def enrich_findings(spark: SparkSession, root: str, period: "Period | str" = DEF
     left the entity without an asking rent."""
     run = run_commercial(spark, root, period)
     lp = run.feed.linked
-    newest = L.newest_history_rows(lp.history, ["address", "metcode", "subid"]).select(
+    newest = L.newest_history_rows(lp.newest, ["address", "metcode", "subid"]).select(
         "realid", F.col("address").alias("history_address"), F.col("metcode").alias("history_metcode")
     )
     main = run.collapsed.select("letter", "entity_id", "property_id")
@@ -244,7 +244,7 @@ def enrich_rejects(spark: SparkSession, root: str, period: "Period | str" = DEFA
     run = run_commercial(spark, root, period)
     lp = run.feed.linked
     master = read_table(spark, root, "properties")
-    known = M.suppress_known_buildings(master, lp.history)
+    known = materialize(M.suppress_known_buildings(master, lp.history))
     readmitted = None
     for letter in ("O", "I", "R"):
         present = read_table(spark, root, "snapshots").filter((F.col("sector") == letter) & (F.col("period") < F.lit(p.first_day))).select("property_id").distinct()
