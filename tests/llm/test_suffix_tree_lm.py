@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from rentscope.llm import suffix_tree_lm
-from rentscope.llm.suffix_tree_lm import score_texts
+from rentscope.llm.suffix_tree_lm import add_level, score_texts
 
 
 def test_counts_and_gain(spark):
@@ -79,3 +79,12 @@ def test_no_lists_of_single_documents_are_stored(spark, monkeypatch):
     docs = spark.createDataFrame([(i, f"a b c word{i}") for i in range(30)], "doc_id long, text string")
     assert score_texts(docs).count() == 30
     assert stored and not [kind for table in stored for _, kind in table if kind.startswith("array")]
+
+
+def test_expected_sizes_do_not_multiply_from_level_to_level(spark):
+    """The driver plans with these numbers; they must not grow longer with every level."""
+    runs = spark.createDataFrame([(1, 1, 1, 10)], "key long, context long, shorter long, n long")
+    level = spark.createDataFrame([(1, 10, -0.3)], "key long, n long, chance double")
+    for _ in range(4):
+        level, _ = add_level(runs, level)
+    assert level._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**100
