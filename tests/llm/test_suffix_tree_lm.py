@@ -88,3 +88,16 @@ def test_expected_sizes_do_not_multiply_from_level_to_level(spark):
     for _ in range(4):
         level, _ = add_level(runs, level)
     assert level._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**100
+
+
+def test_documents_ask_once_for_what_they_share(spark, monkeypatch):
+    """Rare words and entries that tasks do not look up travel once for a block of documents, not once for each."""
+    docs = spark.createDataFrame([(i, f"a b c d e f {i % 7}") for i in range(2000)], "doc_id long, text string").coalesce(1)
+    looked_up = {r.doc_id: r.score for r in score_texts(docs).collect()}
+    asked, look_up = [], suffix_tree_lm._look_up
+    monkeypatch.setattr(suffix_tree_lm, "_look_up", lambda *given: asked.append(look_up(*given)) or asked[0])
+    monkeypatch.setattr(suffix_tree_lm, "LOOKED_UP", 0)
+    monkeypatch.setattr(suffix_tree_lm, "FREQUENT_SHARE", 2.0)
+    assert {r.doc_id: r.score for r in score_texts(docs).collect()} == pytest.approx(looked_up)
+    keys = sum(len(r["keys"] or b"") // 8 for r in asked[0].collect())
+    assert 0 < keys < docs.count()
