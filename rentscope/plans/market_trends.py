market_quarterly_trend: follow each building in windows, not joins

Symptom: the quarterly trend shuffled 166 MB for 20 MB of survey history, eight times what it read.
Evidence: every survey was copied into four quarters before the copies were grouped by building, and this was done twice, the second time to join each building to its rent a year earlier.
Fix: surveys are first reduced to one row per building and quarter; windows over a building then find the values that still count and the rent a year earlier. Surveys without a value are dropped before the first shuffle.
Effect: at 1 GB of input CPU 558 -> 365 s, shuffle 1.91 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.05 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 319 -> 106 MB; at 6 GB of input CPU 2139 -> 824 s, shuffle 11.28 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.32 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 285 -> 268 MB; with hot keys, at 1 GB of input CPU 624 -> 329 s, shuffle 1.63 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.06 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 319 -> 106 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentscope.contracts import SIZE_COLUMN
@@ -27,19 +27,30 @@ def market_trend(history: DataFrame) -> DataFrame:
     for letter, column in SIZE_COLUMN.items():
         size = F.when(F.col("sector") == letter, F.col(column)).otherwise(size)
     rows = rows.select("sector", "metcode", "realid", "survdate", "avail", "avrent", size.alias("size"), F.trunc(reporting_period("survdate"), "quarter").alias("quarter"))
-    newest = lambda value: F.max(F.when(F.col(value).isNotNull(), F.struct("survdate", value, "size"))).alias(value)
-    own = rows.filter("metcode is not null").groupBy(*MARKET, "realid").agg(newest("avail"), newest("avrent")).filter("avail is not null or avrent is not null")
+    newest = lambda value, *more: F.max(F.when(F.col(value).isNotNull(), F.struct("survdate", value, *more))).alias(value)
+    surveyed = rows.filter("metcode is not null and survdate is not null and (avail is not null or avrent is not null)")
+    own = surveyed.groupBy(*MARKET, "realid").agg(newest("avail", "size"), newest("avrent"))
+    own = own.select(
+        *MARKET, "realid", (F.year("quarter") * 4 + F.quarter("quarter")).alias("number"),
+        F.when(F.col("avail").isNotNull(), F.struct("avail.avail", "avail.size")).alias("space"), F.col("avrent.avrent").alias("rent"),
+    )
     last = rows.agg(F.max("quarter").alias("last"))
-    later = F.explode(F.transform(F.sequence(F.lit(0), F.lit(QUARTERS_VALID - 1)), lambda i: F.add_months("quarter", 3 * i))).alias("quarter")
+    # At most one row a quarter is left of a building, so windows over buildings stay small.
+    building = Window.partitionBy("sector", "metcode", "realid").orderBy("number")
+    # A building also counts in later quarters without a survey, while its last one is valid.
+    quarters = F.least(F.lit(QUARTERS_VALID), F.lead("number").over(building) - F.col("number"))
+    spread = own.withColumn("quarters", quarters).select("*", F.explode(F.sequence(F.lit(0), F.col("quarters") - 1)).alias("later"))
+    spread = spread.withColumns({"quarter": F.add_months("quarter", 3 * F.col("later")), "number": F.col("number") + F.col("later")})
     # One row, so it can go to every task.
-    spread = own.select("sector", "metcode", "realid", later, "avail", "avrent").join(F.broadcast(last), F.col("quarter") <= F.col("last"))
-    now = spread.groupBy(*MARKET, "realid").agg(F.max("avail").alias("a"), F.max("avrent").alias("r"))
-    now = now.select(*MARKET, "realid", "a.avail", F.col("a.size").alias("size"), F.col("r.avrent").alias("rent"))
-    then = now.filter("rent is not null").select("sector", "metcode", "realid", F.add_months("quarter", 12).alias("quarter"), F.col("rent").alias("then"))
+    spread = spread.join(F.broadcast(last), F.col("quarter") <= F.col("last"))
+    valid = lambda value, ago=0: F.last(F.when(F.col("later") == 0, F.col(value)), ignorenulls=True).over(building.rangeBetween(1 - QUARTERS_VALID - ago, -ago))
+    now = spread.select("sector", "metcode", "realid", "quarter", valid("space").alias("space"), valid("rent").alias("rent"), valid("rent", 4).alias("then"))
+    # Rows without a sector or an id may be of different buildings, so they show no growth.
+    then = F.when(F.col("sector").isNotNull() & F.col("realid").isNotNull(), F.col("then")).alias("then")
+    now = now.select(*MARKET, "space.*", "rent", then)
     sized = F.col("size") > 0
     return (
-        now.join(then, [*MARKET, "realid"], "left")
-        .groupBy(*MARKET)
+        now.groupBy(*MARKET)
         .agg(
             F.count("*").alias("buildings"),
             F.try_divide(F.sum(F.when(sized, F.col("avail"))), F.sum(F.when(sized, F.col("size")))).alias("vacancy"),
